@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.jsontext import is_json, is_json_object
 from encore.functions.numbers import INTEGER_PATTERN
 
 # Entity types fed by the ingest, in matching order: the first one contained in the
@@ -35,7 +36,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     staged = lines.select("member", "line_no", decoded_line(F.col("line")).alias("text"))
     staged = staged.where(F.col("text") != "").withColumn("_f", F.split(F.col("text"), "\t", -1))
     f = F.col("_f")
-    props = F.from_json(F.get(f, 3), "map<string,string>", _STRICT_JSON)
+    props = F.when(is_json_object(F.get(f, 3)), F.from_json(F.get(f, 3), "map<string,string>", _STRICT_JSON))
     staged = staged.withColumn("_props", props)
     reason = (
         F.when(F.size(f) < 4, F.lit("fields"))
@@ -64,7 +65,7 @@ def accepted_records(checked: DataFrame) -> DataFrame:
         F.get(f, 1).try_cast("bigint").alias("id"),
         F.when(ts != -1, ts).alias("timestamp"),
         F.map_filter("_props", lambda k, v: ~k.isin(*RESERVED_KEYS)).alias("properties"),
-        F.when(F.try_parse_json(rel).isNotNull(), rel).alias("relations"),
+        F.when(is_json(rel), rel).alias("relations"),
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.jsontext import strict_json
 from encore.functions.numbers import INTEGER_PATTERN
 from encore.functions.ratios import repair_ratios
 from encore.functions.timefmt import iso_utc_micros
@@ -57,8 +58,7 @@ def _as_long(v: Column) -> Column:
 
 
 def _checked(events: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("body"))
-    staged = events.withColumn("_v", v)
+    staged = events.withColumn("_v", strict_json(F.col("body")))
     v = F.col("_v")
     sid, uid, prefix, ratios, ts, src = (_field(v, k) for k in
                                          ("session_id", "user_id", "prefix_track_ids", "playratios", "timestamp", "source"))
@@ -106,7 +106,7 @@ def feedback_rejects(events: DataFrame) -> DataFrame:
 
 def request_session_ids(events: DataFrame) -> DataFrame:
     """Distinct session_id strings of every body that is a JSON object, accepted or not."""
-    v = F.try_parse_json(F.col("body"))
+    v = strict_json(F.col("body"))
     sid = _field(v, "session_id")
     is_obj = F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
     return (

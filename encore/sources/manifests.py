@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.jsontext import is_json_object
+
 STATS_SCHEMA = (
     "struct<stats: struct<train_sequences: bigint, test_sequences: bigint, num_items: bigint, num_users: bigint, "
     "raw_interactions: bigint, raw_sessions: bigint, train_avg_session_length: double, train_users: bigint>>"
@@ -17,8 +19,7 @@ BASELINE_COLUMNS = ["train_sequences", "test_sequences", "num_items", "num_users
 
 def read_baseline(manifests: DataFrame) -> DataFrame:
     """Training statistics of every manifest that parses as a JSON object (absent keys NULL)."""
-    is_object = F.from_json(F.col("manifest"), "map<string,string>").isNotNull()
-    parsed = manifests.where(F.coalesce(is_object, F.lit(False))).withColumn("_m", F.from_json("manifest", STATS_SCHEMA))
+    parsed = manifests.where(is_json_object(F.col("manifest"))).withColumn("_m", F.from_json("manifest", STATS_SCHEMA))
     return parsed.select("version", "created_at", *[F.col(f"_m.stats.{c}").alias(c) for c in BASELINE_COLUMNS])
 
 
