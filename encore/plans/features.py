@@ -20,7 +20,9 @@ _SCALED = ["loudness", "key", "mode", "spectral_centroid"]
 
 
 def _no_nan(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+    # NaN is tested through its text form: DuckDB folds isnan() away using Parquet column
+    # statistics, which leave NaN out.
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE {c} END"
 
 
 # DuckDB SQL over the stored tables stating what the feature steps return.

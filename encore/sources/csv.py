@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A quoted empty field is read as this marker and then turned into the empty string, so that
+# it stays distinct from an unquoted empty field (NULL).
+_EMPTY_MARKER = "\u0000empty\u0000"
+
 _CSV_OPTIONS = {
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": _EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -31,15 +35,22 @@ def read_csv_table(spark: SparkSession, path: str, schema: str | None = None, ke
     With ``schema`` the columns are read with those types. Otherwise every column is text,
     except ``key`` (the first column when given as ``True``-like), cast to ``key_type``.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("header", "true")
+    reader = spark.read.options(**_CSV_OPTIONS).option("header", "true").option("inferSchema", "false")
     if schema:
-        return reader.schema(schema).csv(path)
-    df = reader.option("inferSchema", "false").csv(path)
+        fields = spark.createDataFrame([], schema).schema.fields
+        text = reader.schema(", ".join(f"`{f.name}` string" for f in fields)).csv(path)
+        return text.select(*[_restore_empty(F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in fields])
+    df = reader.csv(path)
+    df = df.select(*[_restore_empty(F.col(f"`{c}`")).alias(c) for c in df.columns])
     if key:
         df = df.withColumn(key, F.col(f"`{key}`").cast(key_type))
     return df
 
 
+def _restore_empty(c):
+    return F.when(c == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(c)
+
+
 def unique_names(names: list[str]) -> list[str]:
     """Make repeated names unique by suffixing '.1', '.2', ... in order of appearance."""
     seen: dict[str, int] = {}
@@ -73,6 +84,7 @@ def read_multiheader_csv(spark: SparkSession, path: str, header_rows: int = 2, k
     column is the key, cast to ``key_type``; the others are cast to ``value_type``.
     """
     raw = spark.read.options(**_CSV_OPTIONS).option("header", "false").csv(path)
+    raw = raw.select(*[_restore_empty(F.col(c)).alias(c) for c in raw.columns])
     header = [list(r) for r in raw.limit(header_rows).collect()]
     names = joined_header(header)
     data = raw.toDF(*[f"_c{i}" for i in range(len(raw.columns))])

@@ -14,7 +14,7 @@ def read_vocab_json(spark: SparkSession, path: str, nested_key: str = NESTED_KEY
     A file whose top-level object holds ``nested_key`` with an object value is nested;
     otherwise its own keys are the ids. Each file is one document (``wholetext``).
     """
-    docs = spark.read.option("wholetext", "true").text(path)
+    docs = spark.read.text(path, wholetext=True)
     top = F.from_json(F.col("value"), "map<string,string>")
     inner = F.try_element_at(top, F.lit(nested_key))
     nested = F.from_json(inner, "map<string,bigint>")
