@@ -9,17 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from encore.functions.binding import let
+
 # A decimal number with optional sign, fraction and exponent ('3.0', '-.5', '1e3').
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer: optional sign and ASCII digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # White space removed around numbers: space, tab, CR, LF, vertical tab and form feed.
-_EDGE_SPACE = r"^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$"
+_EDGE_SPACE = " \t\r\n\x0b\x0c"
 
 
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space (``trim`` keeps tabs and line breaks)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space (plain ``trim`` keeps tabs and line breaks)."""
+    return F.btrim(c, F.lit(_EDGE_SPACE))
 
 
 def nan_to_null(c: Column) -> Column:
@@ -30,8 +32,12 @@ def nan_to_null(c: Column) -> Column:
 def parse_double(c: Column, trim: bool = True) -> Column:
     """Text to DOUBLE when it is a finite decimal number, else NULL."""
     text = strip_space(c.cast("string")) if trim else c.cast("string")
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+    def finite(t: Column) -> Column:
+        return let(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")),
+                   lambda v: F.when(F.abs(v) < F.lit(float("inf")), v))
+
+    return let(text, finite)
 
 
 def parse_long(c: Column, trim: bool = False) -> Column:

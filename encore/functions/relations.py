@@ -11,14 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from encore.functions.binding import let
+
 RELATIONS_SCHEMA = (
     "struct<subjects: array<map<string,string>>, objects: array<map<string,string>>>"
 )
+_CHECKED_SCHEMA = (
+    "struct<subjects: array<map<string,string>>, objects: array<map<string,string>>, _corrupt_record: string>"
+)
+_LIST_SCHEMA = "array<map<string,string>>"
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
     "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
 # Python constants and their JSON spelling.
@@ -34,10 +41,47 @@ def python_literal_to_json(text: Column) -> Column:
     """
     out = text
     for py, js in _PY_CONSTANTS:
-        out = F.regexp_replace(out, rf"([:\[,][ \t\r\n]*){py}(?=[ \t\r\n]*[,\]}}])", rf"$1{js}")
+        out = let(out, _rewrite(py, js))
     return out
 
 
+def _rewrite(py: str, js: str):
+    pattern = rf"([:\[,][ \t\r\n]*){py}(?=[ \t\r\n]*[,\]}}])"
+
+    def apply(t: Column) -> Column:
+        # The regex runs only on texts that contain the constant at all.
+        return F.when(t.contains(py), F.regexp_replace(t, pattern, rf"$1{js}")).otherwise(t)
+
+    return apply
+
+
+def decoded_relations(text: Column) -> Column:
+    """struct(valid, subjects, objects) of a relations text, parsing it once.
+
+    The text is parsed into the two lists directly; only when that parse reports a corrupt
+    record (bad syntax, or a list of the wrong shape) is it parsed again as a plain mapping,
+    so that a mapping whose lists are malformed is still valid, with those lists NULL.
+    """
+
+    def from_text(t: Column) -> Column:
+        def from_struct(s: Column) -> Column:
+            clean = s.isNotNull() & s["_corrupt_record"].isNull()
+            as_map = F.from_json(t, "map<string,string>", _JSON_OPTIONS)
+
+            def listed(key: str) -> Column:
+                return F.from_json(F.try_element_at(as_map, F.lit(key)), _LIST_SCHEMA, _JSON_OPTIONS)
+
+            return F.struct(
+                F.when(clean, F.lit(True)).otherwise(F.coalesce(as_map.isNotNull(), F.lit(False))).alias("valid"),
+                F.when(clean, s["subjects"]).otherwise(listed("subjects")).alias("subjects"),
+                F.when(clean, s["objects"]).otherwise(listed("objects")).alias("objects"),
+            )
+
+        return let(F.from_json(t, _CHECKED_SCHEMA, _JSON_OPTIONS), from_struct)
+
+    return let(python_literal_to_json(text), from_text)
+
+
 def relations_is_mapping(text: Column) -> Column:
     """True when the text parses as a mapping (Python literal or JSON object)."""
     as_map = F.from_json(python_literal_to_json(text), "map<string,string>", _JSON_OPTIONS)

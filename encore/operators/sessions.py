@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.binding import let
 from encore.functions.numbers import number_to_long, parse_double, parse_long
-from encore.functions.relations import decode_relations_struct, relations_is_mapping
+from encore.functions.relations import decoded_relations
 
 SESSION_COLUMNS = ["session_id", "user_id", "timestamp", "num_tracks"]
 INTERACTION_COLUMNS = ["session_id", "user_id", "position", "track_id", "playtime", "playratio"]
@@ -52,14 +53,8 @@ def _get(m: Column, key: str) -> Column:
 
 def decode_relations(records: DataFrame) -> DataFrame:
     """One row per record: id, whether relations is a mapping, and its subject/object lists."""
-    rel = decode_relations_struct(F.col("relations"))
-    valid = relations_is_mapping(F.col("relations"))
-    return records.select(
-        F.col("id").cast("bigint").alias("id"),
-        valid.alias("valid"),
-        F.when(valid, rel["subjects"]).alias("subjects"),
-        F.when(valid, rel["objects"]).alias("objects"),
-    )
+    return records.select(F.col("id").cast("bigint").alias("id"), decoded_relations(F.col("relations")).alias("_r")).select(
+        "id", F.col("_r.valid").alias("valid"), F.col("_r.subjects").alias("subjects"), F.col("_r.objects").alias("objects"))
 
 
 def unique_records(records: DataFrame) -> DataFrame:
@@ -105,6 +100,36 @@ def _track_is_broken(o: Column) -> Column:
     return number_to_long(_get(o, "id")).isNull() | bad_time
 
 
+def _session_row(rec: Column, skip_threshold: float) -> Column:
+    """Derived values of one de-duplicated record (id, timestamp, rel), with ``usable``."""
+    rel = rec["rel"]
+    first_user = F.get(F.filter(rel["subjects"], lambda s: F.coalesce(_get(s, "type") == "user", F.lit(False))), 0)
+
+    def finish(x: Column) -> Column:
+        tracks = x["tracks"]
+        usable = (
+            rel["valid"]
+            & (F.size(rel["subjects"]) > 0)
+            & (F.size(rel["objects"]) > 0)
+            & x["user_id"].isNotNull()
+            & rec["timestamp"].isNotNull()
+            & ~F.exists(tracks, _track_is_broken)
+            & (F.size(tracks) >= 2)
+        )
+        return F.struct(
+            rec["id"].cast("string").alias("session_id"),
+            x["user_id"].alias("user_id"),
+            rec["timestamp"].cast("bigint").alias("timestamp"),
+            tracks.alias("tracks"),
+            F.size(tracks).cast("bigint").alias("num_tracks"),
+            F.size(F.filter(tracks, lambda o: ~_is_skip(_playratio(o), skip_threshold))).cast("bigint").alias("engaged_length"),
+            F.coalesce(usable, F.lit(False)).alias("usable"),
+        )
+
+    return let(F.struct(parse_long(_get(first_user, "id")).alias("user_id"),
+                        F.filter(rel["objects"], _is_kept_track).alias("tracks")), finish)
+
+
 def parse_sessions(records: DataFrame, skip_threshold: float = 0.25) -> DataFrame:
     """One row per usable session with its kept track objects, in play order.
 
@@ -112,45 +137,16 @@ def parse_sessions(records: DataFrame, skip_threshold: float = 0.25) -> DataFram
     engaged_length. A session is usable when its relations are a mapping with non-empty
     subject and object lists, its first user subject has an integer id, its time is known,
     every kept track has a numeric id and play time, and it keeps at least two tracks.
+
+    Each record is decoded exactly once: the derived values are built as one struct bound to
+    a lambda variable, and unusable records are dropped by a generator over that struct, so
+    the optimizer cannot copy the decoding into a pushed-down filter.
     """
     uniq = unique_records(records)
-    rel = decode_relations_struct(F.col("relations"))
-    staged = uniq.select(
-        "id",
-        "timestamp",
-        relations_is_mapping(F.col("relations")).alias("_valid"),
-        rel["subjects"].alias("_subjects"),
-        rel["objects"].alias("_objects"),
-    )
-    user = F.get(F.filter("_subjects", lambda s: F.coalesce(_get(s, "type") == "user", F.lit(False))), 0)
-    staged = staged.select(
-        "id",
-        "timestamp",
-        "_valid",
-        "_subjects",
-        "_objects",
-        parse_long(_get(user, "id")).alias("user_id"),
-        F.filter("_objects", _is_kept_track).alias("tracks"),
-    )
-    usable = (
-        F.col("_valid")
-        & (F.size("_subjects") > 0)
-        & (F.size("_objects") > 0)
-        & F.col("user_id").isNotNull()
-        & F.col("timestamp").isNotNull()
-        & ~F.exists("tracks", _track_is_broken)
-        & (F.size("tracks") >= 2)
-    )
-    return staged.where(F.coalesce(usable, F.lit(False))).select(
-        F.col("id").cast("string").alias("session_id"),
-        "user_id",
-        F.col("timestamp").cast("bigint").alias("timestamp"),
-        "tracks",
-        F.size("tracks").cast("bigint").alias("num_tracks"),
-        F.size(F.filter("tracks", lambda o: ~_is_skip(_playratio(o), skip_threshold)))
-        .cast("bigint")
-        .alias("engaged_length"),
-    )
+    rec = F.struct("id", "timestamp", decoded_relations(F.col("relations")).alias("rel"))
+    row = let(rec, lambda r: _session_row(r, skip_threshold))
+    kept = F.filter(F.array(row), lambda x: x["usable"])
+    return uniq.select(F.inline(kept)).drop("usable")
 
 
 def extract_sessions(parsed: DataFrame) -> DataFrame:
@@ -171,16 +167,19 @@ def filter_session_length(sessions: DataFrame, lo: int = 3, hi: int = 100) -> Da
 def explode_interactions(parsed: DataFrame, skip_threshold: float = 0.25) -> DataFrame:
     """One row per kept track play, with 0-based position among kept tracks and skip flag."""
     exploded = parsed.select("session_id", "user_id", F.posexplode("tracks").alias("_pos", "_o"))
-    ratio = _playratio(F.col("_o"))
+
+    def play(o: Column) -> Column:
+        def flagged(v: Column) -> Column:
+            return F.struct(v["track_id"], v["playtime"], v["playratio"],
+                            _is_skip(v["playratio"], skip_threshold).alias("skipped"))
+
+        values = F.struct(number_to_long(_get(o, "id")).alias("track_id"), _playtime(o).alias("playtime"),
+                          _playratio(o).alias("playratio"))
+        return let(values, flagged)
+
     return exploded.select(
-        "session_id",
-        "user_id",
-        F.col("_pos").cast("bigint").alias("position"),
-        number_to_long(_get(F.col("_o"), "id")).alias("track_id"),
-        _playtime(F.col("_o")).alias("playtime"),
-        ratio.alias("playratio"),
-        _is_skip(ratio, skip_threshold).alias("skipped"),
-    )
+        "session_id", "user_id", F.col("_pos").cast("bigint").alias("position"), let(F.col("_o"), play).alias("_p")
+    ).select("session_id", "user_id", "position", "_p.track_id", "_p.playtime", "_p.playratio", "_p.skipped")
 
 
 def flag_skips(interactions: DataFrame) -> DataFrame:

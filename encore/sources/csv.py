@@ -39,11 +39,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: str | None = None, ke
     if schema:
         fields = spark.createDataFrame([], schema).schema.fields
         text = reader.schema(", ".join(f"`{f.name}` string" for f in fields)).csv(path)
-        return text.select(*[_restore_empty(F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in fields])
+        return text.select(*[_restore_empty(F.col(f"`{f.name}`")).try_cast(f.dataType).alias(f.name) for f in fields])
     df = reader.csv(path)
     df = df.select(*[_restore_empty(F.col(f"`{c}`")).alias(c) for c in df.columns])
     if key:
-        df = df.withColumn(key, F.col(f"`{key}`").cast(key_type))
+        df = df.withColumn(key, F.col(f"`{key}`").try_cast(key_type))
     return df
 
 
@@ -94,6 +94,6 @@ def read_multiheader_csv(spark: SparkSession, path: str, header_rows: int = 2, k
             cond = F.col(f"_c{i}").eqNullSafe(F.lit(value))
             same = cond if same is None else same & cond
         data = data.where(~same)
-    cols = [F.col("_c0").cast(key_type).alias(names[0])]
-    cols += [F.col(f"_c{i}").cast(value_type).alias(names[i]) for i in range(1, len(names))]
+    cols = [F.col("_c0").try_cast(key_type).alias(names[0])]
+    cols += [F.col(f"_c{i}").try_cast(value_type).alias(names[i]) for i in range(1, len(names))]
     return data.select(*cols)
