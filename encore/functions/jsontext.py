@@ -11,15 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from encore.functions.binding import let
+
 _END_MARKER = "end-of-text-marker-5d41402a"
 
 
 def strict_json(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON value, else NULL."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARKER}"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    ends = F.try_variant_get(F.get(items, 1), "$", "string") == F.lit(_END_MARKER)
-    return F.when((F.size(items) == 2) & F.coalesce(ends, F.lit(False)), F.get(items, 0))
+
+    def whole(items: Column) -> Column:
+        ends = F.try_variant_get(F.get(items, 1), "$", "string") == F.lit(_END_MARKER)
+        return F.when((F.size(items) == 2) & F.coalesce(ends, F.lit(False)), F.get(items, 0))
+
+    return let(F.try_variant_get(wrapped, "$", "array<variant>"), whole)
 
 
 def is_json(text: Column) -> Column:
@@ -28,3 +33,7 @@ def is_json(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     return F.coalesce(F.schema_of_variant(strict_json(text)).startswith("OBJECT"), F.lit(False))
+
+
+def is_object_variant(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

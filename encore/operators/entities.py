@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.binding import let
 from encore.functions.jsontext import is_json, is_json_object
 from encore.functions.numbers import INTEGER_PATTERN
 
@@ -31,20 +32,36 @@ def _is_integer(text: Column) -> Column:
     return F.coalesce(text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull(), F.lit(False))
 
 
+def _checked_line(text: Column) -> Column:
+    """struct(reason, fields, props) of a decoded, stripped line; each part evaluated once."""
+
+    def with_fields(f: Column) -> Column:
+        def with_props(props: Column) -> Column:
+            reason = (
+                F.when(F.size(f) < 4, F.lit("fields"))
+                .when(~_is_integer(F.get(f, 1)), F.lit("id"))
+                .when(~_is_integer(F.get(f, 2)), F.lit("time"))
+                .when(props.isNull(), F.lit("properties"))
+            )
+            return F.struct(reason.alias("reason"), f.alias("fields"), props.alias("props"))
+
+        raw = F.get(f, 3)
+        props = F.when(is_json_object(raw), F.from_json(raw, "map<string,string>", _STRICT_JSON))
+        return let(props, with_props)
+
+    return let(F.split(text, "\t", -1), with_fields)
+
+
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with their fields and the first failing check (NULL when accepted)."""
-    staged = lines.select("member", "line_no", decoded_line(F.col("line")).alias("text"))
-    staged = staged.where(F.col("text") != "").withColumn("_f", F.split(F.col("text"), "\t", -1))
-    f = F.col("_f")
-    props = F.when(is_json_object(F.get(f, 3)), F.from_json(F.get(f, 3), "map<string,string>", _STRICT_JSON))
-    staged = staged.withColumn("_props", props)
-    reason = (
-        F.when(F.size(f) < 4, F.lit("fields"))
-        .when(~_is_integer(F.get(f, 1)), F.lit("id"))
-        .when(~_is_integer(F.get(f, 2)), F.lit("time"))
-        .when(F.col("_props").isNull(), F.lit("properties"))
-    )
-    return staged.withColumn("reason", reason)
+    """Non-blank lines with their text, fields, properties and the first failing check
+    (``reason``, NULL when accepted)."""
+    row = F.struct("member", "line_no", decoded_line(F.col("line")).alias("text"))
+    checked = let(row, lambda r: F.struct(r["member"], r["line_no"], r["text"],
+                                          _checked_line(r["text"]).alias("c")))
+    nonblank = F.filter(F.array(checked), lambda r: r["text"] != F.lit(""))
+    return lines.select(F.inline(nonblank)).select(
+        "member", "line_no", "text", F.col("c.reason").alias("reason"), F.col("c.fields").alias("_f"),
+        F.col("c.props").alias("_props"))
 
 
 def parse_entity_lines(lines: DataFrame) -> DataFrame:

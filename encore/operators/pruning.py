@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.sessions import INTERACTION_COLUMNS
-from encore.session import checkpoint_dir
+from encore.session import materialize
 
 
 def min_item_support(inter: DataFrame, k: int = 5) -> DataFrame:
@@ -58,8 +58,7 @@ def prune_round(inter: DataFrame, item_support: int = 5, session_rows: int = 3,
 
 
 def _materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
+    saved = materialize(df)
     return saved, saved.count()
 
 

@@ -3,8 +3,9 @@
 ``row_number()`` over a window with no partition moves every row into one task. Instead the
 rows are range-partitioned on the ordering key, sorted inside each partition and tagged with
 ``monotonically_increasing_id`` (partition id in the upper bits, position in the lower 33
-bits). The tagged table is checkpointed, so the tags are fixed even if tasks are retried; the
-per-partition counts (one row per partition, a proven size bound) give each partition's
+bits). The tagged table is cached; if a block is lost it is recomputed from the same range
+shuffle and sort, which yields the same tags because the ordering key identifies each row.
+The per-partition counts (one row per partition, a proven size bound) give each partition's
 offset, which is broadcast back.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.session import checkpoint_dir, shuffle_partitions
+from encore.session import keep, shuffle_partitions
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -25,13 +26,11 @@ def global_row_number(df: DataFrame, order_by: list, rank_col: str = "rank",
     The ordering columns must identify a row (ties would be numbered in an arbitrary order).
     """
     spark: SparkSession = df.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
-    tagged = (
+    tagged = keep(
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_tag", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_tag"), 33)
     counts = tagged.groupBy(part.alias("_part")).count().orderBy("_part").collect()

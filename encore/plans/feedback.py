@@ -55,8 +55,7 @@ def normalize_feedback_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _production_with_receipt(spark: SparkSession, root: str) -> DataFrame:
-    accepted = read_feedback_at(spark, root)
-    return feedback.normalize_feedback(accepted).join(accepted.select("arrival_seq", "received_at"), "arrival_seq")
+    return feedback.normalize_feedback(read_feedback_at(spark, root), keep_received_at=True)
 
 
 def latest_session_event_at(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from encore.operators import pruning, sessions, splits, vocab
 from encore.operators.sequences import build_sequences
 from encore.operators.sessions import DatasetParams
-from encore.session import checkpoint_dir, new_run_id
+from encore.session import keep, materialize, new_run_id
 from encore.sinks.versioned import write_manifest, write_tables
 
 
@@ -55,8 +55,7 @@ class SessionDataset:
 
 def parse_records(records: DataFrame, params: DatasetParams = DatasetParams()) -> DataFrame:
     """Usable sessions with their kept tracks, checkpointed for reuse."""
-    checkpoint_dir(records.sparkSession)
-    return sessions.parse_sessions(records, params.skip_threshold).checkpoint(eager=True)
+    return materialize(sessions.parse_sessions(records, params.skip_threshold))
 
 
 def build_dataset(records: DataFrame, params: DatasetParams = DatasetParams(),
@@ -70,11 +69,9 @@ def build_dataset(records: DataFrame, params: DatasetParams = DatasetParams(),
         engaged, params.min_item_support, params.min_session_len, params.min_user_sessions,
         params.max_prune_rounds,
     )
-    vocabulary = vocab.build_vocab(pruned).checkpoint(eager=True)
-    survivors = splits.surviving_sessions(filtered, pruned).checkpoint(eager=True)
-    split = splits.train_test_split(
-        survivors, params.user_holdout_fraction, params.seed, params.test_fraction
-    ).checkpoint(eager=True)
+    vocabulary = keep(vocab.build_vocab(pruned))
+    survivors = keep(splits.surviving_sessions(filtered, pruned))
+    split = keep(splits.train_test_split(survivors, params.user_holdout_fraction, params.seed, params.test_fraction))
     # Items are encoded per play; the user index is attached per session, so the heavy user
     # is joined once per session instead of once per play.
     plays = pruned.join(vocab.item_vocab(vocabulary), "track_id", "inner").select(

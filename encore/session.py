@@ -7,7 +7,8 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (runtime broadcast of small join sides,
 # skew-join splitting for popular tracks and heavy users, partition coalescing) and UTC.
@@ -72,3 +73,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return os.cpu_count() or 8
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    The rows are cached while the checkpoint is written (a reliable checkpoint would otherwise
+    compute the plan a second time), and the returned frame reads from the checkpoint files,
+    so its lineage is cut and it survives the loss of any executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Cache ``df`` (memory, spilling to disk) for reuse by several later steps.
+
+    Used where the lineage is short and deterministic, so a lost block is recomputed."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
