@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from encore.functions.numbers import parse_double
 from encore.operators import quality
 from encore.operators.entities import drop_empty_rows
-from encore.session import checkpoint_dir, new_run_id
+from encore.session import checkpoint_dir, materialize, new_run_id
 from encore.sources.csv import read_csv_table
 from encore.sources.files import file_provenance
 from encore.sources.tables import read_table
@@ -74,7 +74,7 @@ def ingest_catalog_csv(spark: SparkSession, csv_path: str, out_root: str, run_id
     checkpoint_dir(spark)
     root = out_root.rstrip("/")
     raw = read_csv_table(spark, csv_path, schema=schema).withColumn("_file", F.input_file_name())
-    raw = raw.checkpoint(eager=True)
+    raw = materialize(raw)
     clean = drop_empty_rows(raw.drop("_file"), key)
     clean_path = f"{root}/processed/catalog_tracks/run={run_id}"
     clean.write.mode("errorifexists").parquet(clean_path)

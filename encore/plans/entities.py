@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import entities
-from encore.session import checkpoint_dir, new_run_id, scratch_path
+from encore.session import checkpoint_dir, materialize, new_run_id, scratch_path
 from encore.sources.ledger import pending_inputs, read_ledger
 from encore.sources.tables import read_table
 
@@ -49,11 +49,12 @@ def ingest_entity_logs(spark: SparkSession, lines: DataFrame, out_root: str, run
     checkpoint_dir(spark)
     root = out_root.rstrip("/")
     ledger_path = f"{root}/ledger"
-    routed_members = entities.route_entities(lines).where(F.col("entity").isNotNull()).select(F.col("member").alias("path"))
-    todo = pending_inputs(routed_members, read_ledger(spark, ledger_path)).checkpoint(eager=True)
+    # Every member is an input; members that feed no entity type are finished by ignoring them.
+    members = lines.select(F.col("member").alias("path")).distinct()
+    todo = materialize(pending_inputs(members, read_ledger(spark, ledger_path)))
     work = lines.join(todo.withColumnRenamed("path", "member"), "member", "left_semi")
     checked = entities.checked_lines(work).withColumn("entity", entities.entity_of(F.col("member")))
-    checked = checked.where(F.col("entity").isNotNull()).checkpoint(eager=True)
+    checked = materialize(checked.where(F.col("entity").isNotNull()))
 
     records = entities.accepted_records(checked).withColumn("entity", entities.entity_of(F.col("member"))).select(
         "entity", "member", "line_no", "id", "timestamp", "properties", "relations")

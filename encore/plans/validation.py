@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import entities, features, quality
-from encore.session import checkpoint_dir, new_run_id, scratch_path
+from encore.session import checkpoint_dir, keep, materialize, new_run_id, scratch_path
 from encore.sinks.versioned import write_json_document
 from encore.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def validate_table(spark: SparkSession, df: DataFrame, dataset: str, out_root: s
     """Validate ``df`` with the suite of ``dataset``, write its outputs, return the report."""
     checkpoint_dir(spark)
     rules = SUITES[dataset](df)
-    flagged = quality.apply_rules(df, rules).checkpoint(eager=True)
+    flagged = materialize(quality.apply_rules(df, rules))
     root = f"{out_root.rstrip('/')}/{dataset}/run={run_id}"
     accepted = flagged.where(F.col("accepted")).drop("failed_rules", "accepted")
     rejected = flagged.where(~F.col("accepted")).drop("accepted")
@@ -85,7 +85,7 @@ def validation_run(spark: SparkSession, inputs: dict[str, DataFrame | None], out
     combined = reports[0]
     for r in reports[1:]:
         combined = combined.unionByName(r)
-    combined = combined.checkpoint(eager=True)
+    combined = keep(combined)
     doc = {"run_id": run_id, "run_time": datetime.now(timezone.utc).isoformat(),
            "reports": [r.asDict() for r in combined.collect()]}
     write_json_document(spark, doc, f"{out_root.rstrip('/')}/_runs/{run_id}.json")
