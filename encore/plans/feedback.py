@@ -12,7 +12,9 @@ from encore.operators.vocab import encode_prefix, item_vocab
 from encore.plans.session_dataset import build_dataset
 from encore.plans.sessions import PARAMS, build_vocab_at
 from encore.sources.manifests import read_baseline, resolve_vocab_version
+from encore.session import scratch_path
 from encore.sources.tables import read_table
+from encore.streaming.drift_monitor import run_drift_check
 
 TOP_N = 20
 SERVING_MODE = "gru4rec_input_ready"
@@ -111,13 +113,23 @@ def monitor_window(production: DataFrame, batch_size: int = 100, batches: int =
 
 
 def monitor_drift_at(spark: SparkSession, root: str) -> DataFrame:
+    """One monitoring run over the last ten full batches; metrics go to a history table."""
     window = monitor_window(normalize_feedback_at(spark, root))
-    return drift.drift_report(window, _newest_baseline(spark, root), _train_users(spark, root))
+    return run_drift_check(spark, window, read_baseline_at(spark, root), _train_users(spark, root),
+                           scratch_path(spark, "drift-history"))
 
 
 def log_drift_metrics_at(spark: SparkSession, root: str) -> DataFrame:
-    report = monitor_drift_at(spark, root)
-    return drift.drift_metrics(report, _newest_baseline(spark, root))
+    """The metric rows appended to the drift history by one monitoring run."""
+    history = scratch_path(spark, "drift-history")
+    window = monitor_window(normalize_feedback_at(spark, root))
+    run_drift_check(spark, window, read_baseline_at(spark, root), _train_users(spark, root), history)
+    try:
+        return spark.read.parquet(history).drop("run_time")
+    except Exception as exc:  # a run without a drift row appends nothing
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], "metric string, value double, dataset_version string, drift_alert int")
+        raise
 
 
 def approx_production_users_at(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +168,9 @@ def inference_features(requests: DataFrame, state: DataFrame, items: DataFrame,
 
 
 def serve_inference_features_at(spark: SparkSession, root: str) -> DataFrame:
+    """Model inputs for every requested session; the vocabulary version is resolved once."""
     events = _events(spark, root)
+    resolve_vocab_version(read_table(spark, root, "vocab_versions"))
     state = feedback.latest_session_event(normalize_feedback_at(spark, root))
     items = item_vocab(build_vocab_at(spark, root))
     return inference_features(feedback.request_session_ids(events), state, items)

@@ -206,3 +206,32 @@ def test_inference_features_answer_every_requested_session(spark, sf001):
             assert r.exclude_item_idxs == r.prefix_item_idxs and len(r.item_playratios) == len(r.prefix_item_idxs)
         else:
             assert r.user_id is None and r.top_n == 20 and r.mode == "gru4rec_input_ready"
+
+
+def test_drift_check_appends_history_and_reads_newest_batches(spark, sf01, tmp_out):
+    from encore.streaming import drift_monitor as dm
+
+    events = spark.read.parquet(f"{sf01}/feedback_events.parquet")
+    landing = f"{tmp_out}/landing"
+    events.where(F.col("arrival_seq") % 3 == 0).write.parquet(f"{landing}/a")
+    paths = fs.FeedbackPaths(f"{tmp_out}/prod", f"{tmp_out}/q", f"{tmp_out}/ck")
+
+    def src():
+        return spark.readStream.schema(fs.EVENT_SOURCE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+
+    fs.collect_feedback(src(), paths, trigger={"availableNow": True}).awaitTermination()
+    events.where(F.col("arrival_seq") % 3 != 0).write.parquet(f"{landing}/b")
+    fs.collect_feedback(src(), paths, trigger={"availableNow": True}).awaitTermination()
+    window = dm.read_production_window(spark, paths.production, 1)
+    newest = sorted(dm.recent_batch_files(spark, paths.production, 1))
+    assert window.count() == spark.read.parquet(*newest).count() > 0
+    baselines = spark.createDataFrame([("v1", datetime(2025, 1, 1), 8.0, 100)],
+                                      "version string, created_at timestamp, train_avg_session_length double, train_users bigint")
+    train = spark.createDataFrame([(1,)], "user_id bigint")
+    history = f"{tmp_out}/history"
+    for _ in range(2):
+        report = dm.run_drift_check(spark, dm.read_production_window(spark, paths.production), baselines, train, history)
+        assert report.count() == 1
+    logged = spark.read.parquet(history)
+    assert logged.select("run_time").distinct().count() == 2
+    assert set(r.metric for r in logged.collect()) <= set(drift.DRIFT_METRICS)
