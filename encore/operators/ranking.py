@@ -25,6 +25,12 @@ def global_row_number(df: DataFrame, order_by: list, rank_col: str = "rank",
 
     The ordering columns must identify a row (ties would be numbered in an arbitrary order).
     """
+    return numbered(df, order_by, rank_col, num_partitions)[0]
+
+
+def numbered(df: DataFrame, order_by: list, rank_col: str = "rank",
+             num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``global_row_number`` plus the total row count, which comes free with the offsets."""
     spark: SparkSession = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     tagged = keep(
@@ -39,16 +45,12 @@ def global_row_number(df: DataFrame, order_by: list, rank_col: str = "rank",
         offsets.append((int(row["_part"]), running))
         running += int(row["count"])
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part bigint, _offset bigint")
-    return (
+    ranked = (
         tagged.withColumn("_part", part)
         .join(F.broadcast(offset_df), "_part")
         .withColumn(rank_col, F.col("_offset") + (F.col("_tag").bitwiseAND(F.lit(_LOW_BITS))) + 1)
         .drop("_part", "_offset", "_tag")
     )
+    return ranked, running
 
 
-def first_n(df: DataFrame, order_by: list, n: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``n`` rows in the order of ``order_by``, with their global rank."""
-    if n <= 0:
-        return global_row_number(df.limit(0), order_by, rank_col)
-    return global_row_number(df, order_by, rank_col).where(F.col(rank_col) <= n)

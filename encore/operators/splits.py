@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.ranking import global_row_number
+from encore.operators.ranking import numbered
 from encore.session import keep
 
 
@@ -17,12 +17,9 @@ def surviving_sessions(sessions: DataFrame, pruned: DataFrame) -> DataFrame:
 def holdout_users(sessions: DataFrame, fraction: float = 0.15, seed: int = 42) -> DataFrame:
     """Exactly ``int(U * fraction)`` users: those with the smallest md5 of ``'<seed>:<user_id>'``."""
     users = sessions.select("user_id").distinct()
-    total = users.count()
-    k = int(total * fraction)
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("user_id").cast("string")))
-    if k <= 0:
-        return users.limit(0)
-    ranked = global_row_number(users.withColumn("_digest", digest), ["_digest"], "_rank")
+    ranked, total = numbered(users.withColumn("_digest", digest), ["_digest"], "_rank")
+    k = int(total * fraction)
     return ranked.where(F.col("_rank") <= k).select("user_id")
 
 
@@ -39,9 +36,8 @@ def partition_by_holdout(sessions: DataFrame, held_out: DataFrame) -> DataFrame:
 
 def chronological_cut(pool: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     """The first ``int(n * (1 - test_fraction))`` pool sessions by (timestamp, session_id) train."""
-    n = pool.count()
+    ranked, n = numbered(pool.select("session_id", "timestamp"), ["timestamp", "session_id"], "_rank")
     n_train = int(n * (1 - test_fraction))
-    ranked = global_row_number(pool.select("session_id", "timestamp"), ["timestamp", "session_id"], "_rank")
     return ranked.select(
         "session_id",
         "timestamp",

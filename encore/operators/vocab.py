@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.ranking import global_row_number
+from encore.operators.ranking import global_row_number, numbered
 
 
 def build_index(ids: DataFrame, id_col: str) -> DataFrame:
@@ -15,10 +15,21 @@ def build_index(ids: DataFrame, id_col: str) -> DataFrame:
 
 
 def build_vocab(pruned: DataFrame) -> DataFrame:
-    """Item and user vocabularies of the pruned interactions: (kind, id, idx)."""
-    items = build_index(pruned, "track_id").select(F.lit("item").alias("kind"), "id", "idx")
-    users = build_index(pruned, "user_id").select(F.lit("user").alias("kind"), "id", "idx")
-    return items.unionByName(users)
+    """Item and user vocabularies of the pruned interactions: (kind, id, idx).
+
+    Both are numbered in one pass over (kind, id): items sort before users, so an item's
+    index is its rank and a user's index is its rank minus the number of items.
+    """
+    ids = pruned.select(F.explode(F.array(
+        F.struct(F.lit("item").alias("kind"), F.col("track_id").cast("bigint").alias("id")),
+        F.struct(F.lit("user").alias("kind"), F.col("user_id").cast("bigint").alias("id")),
+    )).alias("_k")).select("_k.kind", "_k.id").where(F.col("id").isNotNull()).distinct()
+    ranked, _ = numbered(ids, ["kind", "id"], "_rank")
+    items = ranked.where(F.col("kind") == "item").agg(F.coalesce(F.max("_rank"), F.lit(0)).alias("_items"))
+    return ranked.crossJoin(F.broadcast(items)).select(
+        "kind", "id",
+        F.when(F.col("kind") == "item", F.col("_rank")).otherwise(F.col("_rank") - F.col("_items")).alias("idx"),
+    )
 
 
 def item_vocab(vocab: DataFrame) -> DataFrame:
