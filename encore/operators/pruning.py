@@ -1,11 +1,12 @@
 """Support pruning of interactions: items, sessions and users with too little data.
 
 Counts are taken with ``groupBy`` (partial aggregation on the map side, so a popular track or
-a heavy user costs one partial row per task) and applied with semi-joins. The semi-join on
-``track_id`` meets the popular head of the catalog; adaptive execution broadcasts the
-surviving-track table when it is small at run time and otherwise splits skewed partitions.
-Session and user filters go through a session-level table, so the big interaction table is
-only ever shuffled by track and by session, never by user.
+a heavy user costs one partial row per task) and applied with semi-joins. The semi-joins on
+``track_id`` and ``user_id`` meet the popular head of the catalog and the heaviest users, so
+they go through ``encore.operators.skew.split_join``: rows of hot keys are joined against a
+broadcast of at most ``MAX_HOT_KEYS`` keys, and only the other rows are shuffled. Session and
+user filters go through a session-level table, so the big interaction table is only ever
+shuffled by track and by session, never by user.
 
 Each round is checkpointed to the shared checkpoint folder: every filter reads its input
 twice, so without cutting lineage the plan would double with each round.
@@ -17,13 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.sessions import INTERACTION_COLUMNS
+from encore.operators.skew import hot_keys, split_join
 from encore.session import materialize
 
 
-def min_item_support(inter: DataFrame, k: int = 5) -> DataFrame:
+def _filter_by_count(big: DataFrame, counts: DataFrame, key: str, k: int, total: int | None) -> DataFrame:
+    """Rows of ``big`` whose ``key`` has ``count >= k`` in ``counts`` (key, count)."""
+    keep = counts.where(F.col("count") >= k).select(key)
+    hot = hot_keys(counts.where(F.col("count") >= k), key, "count", total)
+    return split_join(big, keep, key, "left_semi", hot)
+
+
+def min_item_support(inter: DataFrame, k: int = 5, total: int | None = None) -> DataFrame:
     """Keep rows of tracks with at least ``k`` rows (repeats within a session count)."""
-    support = inter.groupBy("track_id").count().where(F.col("count") >= k).select("track_id")
-    return inter.join(support, "track_id", "left_semi").select(*inter.columns)
+    support = inter.groupBy("track_id").count()
+    return _filter_by_count(inter, support, "track_id", k, total).select(*inter.columns)
 
 
 def _session_sizes(inter: DataFrame) -> DataFrame:
@@ -37,8 +46,8 @@ def min_session_length(inter: DataFrame, k: int = 3) -> DataFrame:
 
 
 def _sessions_of_active_users(sessions: DataFrame, k: int) -> DataFrame:
-    users = sessions.groupBy("user_id").count().where(F.col("count") >= k).select("user_id")
-    return sessions.join(users, "user_id", "left_semi")
+    users = sessions.groupBy("user_id").count()
+    return _filter_by_count(sessions, users, "user_id", k, None)
 
 
 def min_user_sessions(inter: DataFrame, k: int = 3) -> DataFrame:
@@ -49,9 +58,9 @@ def min_user_sessions(inter: DataFrame, k: int = 3) -> DataFrame:
 
 
 def prune_round(inter: DataFrame, item_support: int = 5, session_rows: int = 3,
-                user_sessions: int = 3) -> DataFrame:
+                user_sessions: int = 3, total: int | None = None) -> DataFrame:
     """One round: item support, then session length, then distinct user sessions."""
-    by_item = min_item_support(inter, item_support)
+    by_item = min_item_support(inter, item_support, total)
     long_sessions = _session_sizes(by_item).where(F.col("_rows") >= session_rows)
     keep = _sessions_of_active_users(long_sessions, user_sessions).select("session_id")
     return by_item.join(keep, "session_id", "left_semi").select(*inter.columns)
@@ -72,7 +81,7 @@ def prune_interactions(inter: DataFrame, item_support: int = 5, session_rows: in
     current, size = _materialize(inter.select(*INTERACTION_COLUMNS))
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
-        nxt, nxt_size = _materialize(prune_round(current, item_support, session_rows, user_sessions))
+        nxt, nxt_size = _materialize(prune_round(current, item_support, session_rows, user_sessions, size))
         rounds += 1
         removed = size - nxt_size
         current, size = nxt, nxt_size

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import global_row_number, numbered
+from encore.operators.skew import hot_keys, split_join
 
 
 def build_index(ids: DataFrame, id_col: str) -> DataFrame:
@@ -57,8 +58,9 @@ def encode_prefix(events: DataFrame, items: DataFrame, key: str = "arrival_seq",
     """Map each row's track-id array to item indexes, keeping order and repeats.
 
     ``items`` has columns (track_id, item_idx). Unknown ids are left out; no match gives
-    ``[]``. The array is exploded with positions, joined to the vocabulary (a plain equi-join,
-    so the vocabulary never has to fit in memory) and re-assembled in position order per row.
+    ``[]``. The array is exploded with positions, joined to the vocabulary (an equi-join, so
+    the vocabulary never has to fit in memory; popular tracks go through ``split_join``) and
+    re-assembled in position order per row.
     Returns ``key``, ``prefix_item_idxs`` and, when ``ratios_col`` is given, the ratios at
     the kept positions as ``item_playratios``.
     """
@@ -66,7 +68,9 @@ def encode_prefix(events: DataFrame, items: DataFrame, key: str = "arrival_seq",
     if ratios_col:
         cols.insert(1, ratios_col)
     exploded = events.select(*cols)
-    matched = exploded.join(items.withColumnRenamed("track_id", "_tid"), "_tid", "inner")
+    support = exploded.groupBy("_tid").count()
+    matched = split_join(exploded, items.withColumnRenamed("track_id", "_tid"), "_tid", "inner",
+                         hot_keys(support, "_tid", "count"))
     fields = [F.col("_pos"), F.col("item_idx")]
     if ratios_col:
         fields.append(F.get(F.col(ratios_col), F.col("_pos")).alias("_ratio"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import pruning, sessions, splits, vocab
 from encore.operators.sequences import build_sequences
+from encore.operators.skew import hot_keys, split_join
 from encore.operators.sessions import DatasetParams
 from encore.session import keep, materialize, new_run_id
 from encore.sinks.versioned import write_manifest, write_tables
@@ -74,7 +75,9 @@ def build_dataset(records: DataFrame, params: DatasetParams = DatasetParams(),
     split = keep(splits.train_test_split(survivors, params.user_holdout_fraction, params.seed, params.test_fraction))
     # Items are encoded per play; the user index is attached per session, so the heavy user
     # is joined once per session instead of once per play.
-    plays = pruned.join(vocab.item_vocab(vocabulary), "track_id", "inner").select(
+    support = pruned.groupBy("track_id").count()
+    hot = hot_keys(support, "track_id", "count")
+    plays = split_join(pruned, vocab.item_vocab(vocabulary), "track_id", "inner", hot).select(
         "session_id", "position", "item_idx", F.lit(0).cast("bigint").alias("user_idx"), "playratio"
     )
     seqs = build_sequences(plays).drop("user_idx")
