@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import drift, feedback
+from encore.operators.serving import inference_features
 from encore.operators.vocab import encode_prefix, item_vocab
 from encore.plans.session_dataset import build_dataset
 from encore.plans.sessions import PARAMS, build_vocab_at
@@ -16,8 +16,6 @@ from encore.session import scratch_path
 from encore.sources.tables import read_table
 from encore.streaming.drift_monitor import run_drift_check
 
-TOP_N = 20
-SERVING_MODE = "gru4rec_input_ready"
 
 # DuckDB SQL over the stored tables stating what the version and baseline readers return.
 LATEST_VOCAB_VERSION_SQL = "SELECT path, modified, date, run_id FROM vocab_versions ORDER BY modified DESC, path ASC LIMIT 1"
@@ -140,33 +138,6 @@ def resolve_vocab_version_at(spark: SparkSession, root: str) -> DataFrame:
     return resolve_vocab_version(read_table(spark, root, "vocab_versions"))
 
 
-def inference_features(requests: DataFrame, state: DataFrame, items: DataFrame,
-                       run_time: datetime | None = None, top_n: int = TOP_N) -> DataFrame:
-    """Model inputs for every requested session id.
-
-    ``state`` holds each session's latest production event; ``items`` is the serving item
-    vocabulary (track_id, item_idx). Unknown sessions get ``found = false`` and NULL values.
-    """
-    run_time = run_time or datetime.now(timezone.utc)
-    encoded = encode_prefix(state, items, key="session_id", ratios_col="playratios")
-    found = state.join(encoded, "session_id", "left").withColumn("_found", F.lit(True))
-    rows = requests.select("session_id").join(found, "session_id", "left")
-    is_found = F.coalesce(F.col("_found"), F.lit(False))
-    return rows.select(
-        "session_id",
-        is_found.alias("found"),
-        "user_id",
-        "prefix_track_ids",
-        "prefix_item_idxs",
-        "playratios",
-        "item_playratios",
-        F.col("prefix_item_idxs").alias("exclude_item_idxs"),
-        F.lit(top_n).cast("int").alias("top_n"),
-        F.lit(SERVING_MODE).alias("mode"),
-        F.when(is_found, F.lit(run_time.isoformat())).alias("computed_at"),
-    )
-
-
 def serve_inference_features_at(spark: SparkSession, root: str) -> DataFrame:
     """Model inputs for every requested session; the vocabulary version is resolved once."""
     events = _events(spark, root)

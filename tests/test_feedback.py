@@ -235,3 +235,27 @@ def test_drift_check_appends_history_and_reads_newest_batches(spark, sf01, tmp_o
     logged = spark.read.parquet(history)
     assert logged.select("run_time").distinct().count() == 2
     assert set(r.metric for r in logged.collect()) <= set(drift.DRIFT_METRICS)
+
+
+def test_serving_stream_resolves_vocabulary_per_batch(spark, sf001, tmp_out):
+    events = spark.read.parquet(f"{sf001}/feedback_events.parquet")
+    landing = f"{tmp_out}/landing"
+    events.write.parquet(f"{landing}/a")
+
+    def src():
+        return spark.readStream.schema(fs.EVENT_SOURCE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+
+    fs.track_session_state(src(), f"{tmp_out}/changes", f"{tmp_out}/ck-state",
+                           trigger={"availableNow": True}).awaitTermination()
+    calls = []
+
+    def items():
+        calls.append(1)
+        return spark.createDataFrame([(12044, 1)], "track_id bigint, item_idx bigint")
+
+    fs.serve_inference_stream(src(), f"{tmp_out}/changes", items, f"{tmp_out}/served", f"{tmp_out}/ck-serve",
+                              trigger={"availableNow": True}).awaitTermination()
+    served = spark.read.parquet(f"{tmp_out}/served")
+    assert len(calls) == 1
+    assert served.count() == feedback.request_session_ids(events).count()
+    assert served.where("found").count() == fs.read_session_state(spark, f"{tmp_out}/changes").count()
