@@ -3,10 +3,9 @@
 ``row_number()`` over a window with no partition moves every row into one task. Instead the
 rows are range-partitioned on the ordering key, sorted inside each partition and tagged with
 ``monotonically_increasing_id`` (partition id in the upper bits, position in the lower 33
-bits). The tagged table is cached; if a block is lost it is recomputed from the same range
-shuffle and sort, which yields the same tags because the ordering key identifies each row.
-The per-partition counts (one row per partition, a proven size bound) give each partition's
-offset, which is broadcast back.
+bits). The tagged table is cached while the per-partition counts (one row per partition, a
+proven size bound) are taken and each partition's offset is broadcast back; the numbered
+result is then checkpointed and the cache released, so the ranks are fixed on shared storage.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.session import keep, shuffle_partitions
+from encore.session import keep, materialize, shuffle_partitions
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -51,6 +50,8 @@ def numbered(df: DataFrame, order_by: list, rank_col: str = "rank",
         .withColumn(rank_col, F.col("_offset") + (F.col("_tag").bitwiseAND(F.lit(_LOW_BITS))) + 1)
         .drop("_part", "_offset", "_tag")
     )
+    ranked = materialize(ranked)
+    tagged.unpersist()
     return ranked, running
 
 

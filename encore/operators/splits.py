@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import numbered
-from encore.session import keep
+from encore.session import materialize
 
 
 def surviving_sessions(sessions: DataFrame, pruned: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def chronological_cut(pool: DataFrame, test_fraction: float = 0.2) -> DataFrame:
 def train_test_split(sessions: DataFrame, fraction: float = 0.15, seed: int = 42,
                      test_fraction: float = 0.2) -> DataFrame:
     """Every session with split and reason ('chronological' or 'holdout'; NULL for train)."""
-    parts = keep(partition_by_holdout(sessions, holdout_users(sessions, fraction, seed)))
+    parts = materialize(partition_by_holdout(sessions, holdout_users(sessions, fraction, seed)))
     cut = chronological_cut(parts.where(F.col("part") == "pool"), test_fraction)
     pool = parts.where(F.col("part") == "pool").join(cut.select("session_id", "split"), "session_id").select(
         "session_id",

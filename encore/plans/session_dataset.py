@@ -20,7 +20,7 @@ from encore.operators import pruning, sessions, splits, vocab
 from encore.operators.sequences import build_sequences
 from encore.operators.skew import hot_keys, split_join
 from encore.operators.sessions import DatasetParams
-from encore.session import keep, materialize, new_run_id
+from encore.session import materialize, new_run_id
 from encore.sinks.versioned import write_manifest, write_tables
 
 
@@ -70,9 +70,9 @@ def build_dataset(records: DataFrame, params: DatasetParams = DatasetParams(),
         engaged, params.min_item_support, params.min_session_len, params.min_user_sessions,
         params.max_prune_rounds,
     )
-    vocabulary = keep(vocab.build_vocab(pruned))
-    survivors = keep(splits.surviving_sessions(filtered, pruned))
-    split = keep(splits.train_test_split(survivors, params.user_holdout_fraction, params.seed, params.test_fraction))
+    vocabulary = materialize(vocab.build_vocab(pruned))
+    survivors = materialize(splits.surviving_sessions(filtered, pruned))
+    split = materialize(splits.train_test_split(survivors, params.user_holdout_fraction, params.seed, params.test_fraction))
     # Items are encoded per play; the user index is attached per session, so the heavy user
     # is joined once per session instead of once per play.
     support = pruned.groupBy("track_id").count()

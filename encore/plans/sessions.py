@@ -13,7 +13,7 @@ from encore.operators import pruning, sessions, splits, vocab
 from encore.operators.sequences import clean_playratios
 from encore.operators.sessions import DatasetParams
 from encore.plans.session_dataset import build_dataset, dataset_stats, parse_records, write_dataset
-from encore.session import keep, scratch_path
+from encore.session import materialize, scratch_path
 from encore.sources.tables import read_table
 
 PARAMS = DatasetParams()
@@ -115,7 +115,7 @@ def holdout_users_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_by_holdout_at(spark: SparkSession, root: str) -> DataFrame:
-    survivors = keep(surviving_sessions_at(spark, root))
+    survivors = materialize(surviving_sessions_at(spark, root))
     held = splits.holdout_users(survivors, PARAMS.user_holdout_fraction, PARAMS.seed)
     return splits.partition_by_holdout(survivors, held)
 
