@@ -27,12 +27,12 @@ SIMILARITY = 0.8
 BANDS, ROWS = 8, 4
 TILE_ROWS = 256
 #: Characters hashed at a time, which bounds the memory for long lines and large batches.
-BLOCK_CHARS = 1 << 19
+BLOCK_CHARS = 1 << 17
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _shingles(lines: list[str], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for the shingle starting at each character, and where each line begins and ends."""
+    """A 64-bit hash for the shingle starting at each character, and where each line begins."""
     pad = "\0" * (size - 1)
     codes = np.frombuffer((pad.join(lines) + pad).encode("utf-32-le", "surrogatepass"), np.uint32)
     hashed, width, part, done = codes.astype(np.uint64) + np.uint64(1), 1, None, 0
@@ -48,28 +48,29 @@ def _shingles(lines: list[str], size: int = SHINGLE) -> tuple[np.ndarray, np.nda
             break
         hashed = hashed[:-width] * (_MIX + np.uint64(2 * width)) + hashed[width:]
         width *= 2
-    lengths = np.array([len(line) for line in lines])
-    begins = np.concatenate([[0], np.cumsum(lengths + size - 1)[:-1]])
+    ends = np.cumsum([len(line) for line in lines])
+    padding = (ends + np.arange(len(lines)) * (size - 1))[:-1, None] + np.arange(size - 1)
+    real = np.ones(len(part), bool)
+    real[padding.ravel()] = False
+    part = part[real]
     part ^= part >> np.uint64(29)
     part *= np.uint64(0xBF58476D1CE4E5B9)
-    return part, np.stack([begins, begins + lengths], 1).ravel()
+    return part, np.append(0, ends[:-1])
 
 
 def _factors(n: int) -> np.ndarray:
-    return (np.random.default_rng(7).integers(0, 1 << 32, (n, 2), np.uint64) | np.uint64(1)).astype(np.uint32)
+    """Odd numbers: multiplying by one of them reorders all 32-bit hashes."""
+    return (np.random.default_rng(7).integers(0, 1 << 32, n, np.uint64) | np.uint64(1)).astype(np.uint32)
 
 
 def band_keys(lines: list[str], bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
     """For each non-empty line one key per band; similar lines are likely to share one."""
-    hashed, cuts = _shingles(lines)
+    hashed, begins = _shingles(lines)
     low = (hashed >> np.uint64(32)).astype(np.uint32)
-    # the last line ends where the array does, which reduceat does not take as a start
-    low = np.append(low, np.uint32(0))
     keys, scratch = np.zeros((bands, len(lines)), np.uint64), np.empty_like(low)
-    for i, (a, b) in enumerate(_factors(bands * rows)):
-        np.multiply(low, a, out=scratch)
-        np.add(scratch, b, out=scratch)
-        smallest = np.minimum.reduceat(scratch, cuts)[::2]
+    for i, factor in enumerate(_factors(bands * rows)):
+        np.multiply(low, factor, out=scratch)
+        smallest = np.minimum.reduceat(scratch, begins)
         keys[i // rows] = (keys[i // rows] + smallest + np.uint64(i + 1)) * _MIX
         keys[i // rows] ^= keys[i // rows] >> np.uint64(31)
     return keys.view(np.int64)
@@ -117,13 +118,15 @@ class _Lines(Meeting):
     def _similar(self, a: np.ndarray, b: np.ndarray) -> bool:
         if min(len(a), len(b)) < self.similarity * max(len(a), len(b)):
             return False
-        both = len(np.intersect1d(a, b, assume_unique=True))
+        merged = np.sort(np.concatenate([a, b]))
+        both = np.count_nonzero(merged[1:] == merged[:-1])
         return both >= self.similarity * (len(a) + len(b) - both)
 
     def _meet(self, rows: dict, stay: bool) -> Iterator[dict]:
-        for node, line in zip(rows["node"].tolist(), rows["line"], strict=True):
-            hashed, cuts = _shingles([line])
-            shingles = np.unique(hashed[:cuts[1]])
+        hashed, begins = _shingles(rows["line"])
+        for node, own in zip(rows["node"].tolist(), np.split(hashed, begins[1:]), strict=True):
+            own = np.sort(own)
+            shingles = own[np.append(True, own[1:] != own[:-1])]
             self.parent.setdefault(node, node)
             for other, theirs in zip(self.nodes, self.sets, strict=True):
                 if (a := self._root(node)) != (b := self._root(other)) and self._similar(shingles, theirs):
