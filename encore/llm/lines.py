@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from encore.functions.binding import let
 from encore.llm.components import connected_components
 from encore.llm.storage import store
 from encore.llm.tiles import Meeting, deal, hold_meetings
@@ -199,12 +199,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                              .otherwise(_without_lines(F.col(text_col), F.col("_cut")))).select(columns)
 
 
-@F.pandas_udf(StringType())
-def _without_lines(texts, cuts):
-    def shorten(text, cut):
-        if text is None or cut is None:
-            return text
-        gone = set(cut.tolist())
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+def _without_lines(text: Column, cut: Column) -> Column:
+    def keep(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
-    return texts.combine(cuts, shorten)
+    return let(F.split(text, "\n"), keep)
