@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.storage import store
 
-SHARES = 32
+SHARES = 128
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, most: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.sampling import labelled_texts
+from encore.llm.storage import store
 
 #: Labelled texts of each kind that the dictionaries and thresholds are learned from.
 SAMPLE = 5000
@@ -140,7 +141,7 @@ def _telling_words(texts: DataFrame) -> tuple[list[str], list[str]]:
                         [pa.array(word), pa.array(before), pa.array([label] * len(word), pa.int32())], ["word", "before", "label"])
 
     contexts = texts.select("text", "label").mapInArrow(pairs, "word string, before string, label int").distinct()
-    counts = contexts.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+    counts = store(contexts.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")), "word-counts")
     totals = counts.agg(F.sum("toxic").alias("all_toxic"), F.sum("ordinary").alias("all_ordinary"))
     rated = counts.crossJoin(totals).withColumn(
         "excess", (F.col("toxic") / F.col("all_toxic")) / ((F.col("ordinary") + 0.5) / F.greatest("all_ordinary", F.lit(1))))
