@@ -16,11 +16,11 @@ from encore.llm.storage import Stored
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """The component of every node of ``links``: columns ``node`` and ``component``.
+    """The component of every node that a link leads down from: columns ``node`` and ``component``.
 
-    ``component`` is the smallest node reachable. Links may repeat, run either way or join a
-    node to itself; links with a null end are ignored. Nodes without a link to another node do
-    not appear, and no links give an empty table.
+    ``component`` is the smallest node reachable; that node itself and nodes without a link to
+    another have no row. Links may repeat, run either way or join a node to itself; links with a
+    null end are ignored, and no links give an empty table.
     """
     edges = (links.where(F.col(a) != F.col(b))
              .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())

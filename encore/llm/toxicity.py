@@ -26,7 +26,7 @@ SAMPLE = 5000
 ORDINARY_WORDS, TOXIC_WORDS = 400, 1000
 #: A toxic word occurs in this many different contexts and so many times as often as in ordinary text.
 CONTEXTS, EXCESS = 4, 8
-#: Bytes saved from which a window counts; the share of windows above each is weighed.
+#: Bytes saved from which a window counts; the number of windows above each is weighed.
 THRESHOLDS = (1, 2, 3, 4, 6)
 REMEMBERED = 300_000
 WORD = re.compile(r"[^\W\d_]+")
@@ -74,7 +74,10 @@ class Dictionaries:
         return max(0, len(self._plain.compress(wide)) - short) if short <= self.whole else 0
 
     def features(self, text: str) -> np.ndarray:
-        """The three largest savings, how many windows pass each threshold, and the text's length."""
+        """The three largest savings, how many windows pass each threshold, and the text's length.
+
+        All of them are 0 for a text in which no window saves anything, however long or short.
+        """
         found, known = words(text), self._saved
         if len(known) > REMEMBERED:
             known.clear()
@@ -84,7 +87,7 @@ class Dictionaries:
         top = np.zeros(3)
         largest = np.sort(saved)[::-1][:3]
         top[:len(largest)] = largest
-        return np.concatenate([top, np.log1p([(saved >= t).sum() for t in THRESHOLDS]), [np.log1p(len(found))]])
+        return np.concatenate([top, np.log1p([(saved >= t).sum() for t in THRESHOLDS]), [np.log1p(len(found)) * bool(len(saved))]])
 
 
 class Calibration:
