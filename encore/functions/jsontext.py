@@ -8,7 +8,7 @@ is the marker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.binding import let
@@ -16,8 +16,17 @@ from encore.functions.binding import let
 _END_MARKER = "end-of-text-marker-5d41402a"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, the last value winning; Spark rejects them by default.
+
+    Spark reads this setting when it analyzes an expression, so it stays set for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strict_json(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON value, else NULL."""
+    accept_repeated_keys(SparkSession.active())
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARKER}"]')))
 
     def whole(items: Column) -> Column:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from encore.functions.binding import let
 
 # A decimal number with optional sign, fraction and exponent ('3.0', '-.5', '1e3').
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# An integer: optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# An integer: optional sign and ASCII digits. \z is the very end; $ also matches before a last line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # White space removed around numbers: space, tab, CR, LF, vertical tab and form feed.
 _EDGE_SPACE = " \t\r\n\x0b\x0c"
 

@@ -78,7 +78,8 @@ def unique_records(records: DataFrame) -> DataFrame:
 
 def _is_kept_track(o: Column) -> Column:
     tid = _get(o, "id")
-    return F.coalesce(_get(o, "type") == F.lit("track"), F.lit(False)) & tid.isNotNull() & ~tid.isin("", "0")
+    return F.coalesce(_get(o, "type") == F.lit("track"), F.lit(False)) & tid.isNotNull() & (tid != F.lit("")) & ~F.coalesce(
+        parse_double(tid) == 0, F.lit(False))
 
 
 def _playtime(o: Column) -> Column:

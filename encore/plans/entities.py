@@ -22,6 +22,8 @@ from encore.sources.ledger import pending_inputs, read_ledger
 from encore.sources.tables import read_table
 
 ROWS_PER_FILE = 100_000
+RECORDS_SCHEMA = ("member string, line_no bigint, id bigint, timestamp bigint, properties map<string,string>, "
+                  "relations string, entity string")
 
 # DuckDB SQL: the entity type of each member, by the first keyword in its lower-cased path.
 MEMBER_ENTITY_TYPES_SQL = """
@@ -53,8 +55,8 @@ def ingest_entity_logs(spark: SparkSession, lines: DataFrame, out_root: str, run
     members = lines.select(F.col("member").alias("path")).distinct()
     todo = materialize(pending_inputs(members, read_ledger(spark, ledger_path)))
     work = lines.join(todo.withColumnRenamed("path", "member"), "member", "left_semi")
-    checked = entities.checked_lines(work).withColumn("entity", entities.entity_of(F.col("member")))
-    checked = materialize(checked.where(F.col("entity").isNotNull()))
+    work = work.where(entities.entity_of(F.col("member")).isNotNull())  # before parsing
+    checked = materialize(entities.checked_lines(work).withColumn("entity", entities.entity_of(F.col("member"))))
 
     records = entities.accepted_records(checked).withColumn("entity", entities.entity_of(F.col("member"))).select(
         "entity", "member", "line_no", "id", "timestamp", "properties", "relations")
@@ -98,7 +100,12 @@ def ingest_entity_logs_at(spark: SparkSession, root: str) -> DataFrame:
     """Ingest into a fresh output area and return the accepted records of the run."""
     out = scratch_path(spark, "entity-ingest")
     result = ingest_entity_logs(spark, _lines(spark, root), out)
-    return spark.read.parquet(result.records_path).select(
+    return read_records(spark, result.records_path)
+
+
+def read_records(spark: SparkSession, records_path: str) -> DataFrame:
+    """The accepted records of a run; a run that accepted none has an empty table."""
+    return spark.read.schema(RECORDS_SCHEMA).parquet(records_path).select(
         "entity", "member", "line_no", "id", "timestamp", "properties", "relations")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,18 +56,38 @@ def log_entity_table(records: DataFrame, entity: str) -> DataFrame:
     return subset.select("id", "timestamp", *[entities.property_column(subset, c) for c in cols], "relations", "properties")
 
 
-def validation_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five validation inputs derived from the stored tables."""
-    lines = read_table(spark, root, "entity_lines")
-    records = entities.routed_records(lines)
-    named, _ = features.build_named_feature_table(read_table(spark, root, "audio_features"))
-    return {
-        "catalog_tracks": read_table(spark, root, "catalog_tracks"),
-        "audio_features": named,
-        "log_tracks": log_entity_table(records, "tracks"),
-        "log_users": log_entity_table(records, "users"),
-        "playlists": log_entity_table(records, "playlist"),
-    }
+#: The entity of the logs that each of these datasets checks.
+LOG_ENTITIES = {"log_tracks": "tracks", "log_users": "users", "playlists": "playlist"}
+
+
+def validation_input(spark: SparkSession, root: str, dataset: str, records: DataFrame | None = None) -> DataFrame:
+    """The input of one suite, built from the stored table it needs and no other.
+
+    ``records`` are the parsed entity records, if the caller has them already.
+    """
+    if dataset == "catalog_tracks":
+        return read_table(spark, root, dataset)
+    if dataset == "audio_features":
+        return features.build_named_feature_table(read_table(spark, root, dataset))[0]
+    if records is None:
+        records = entities.routed_records(read_table(spark, root, "entity_lines"))
+    return log_entity_table(records, LOG_ENTITIES[dataset])
+
+
+def validation_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
+    """The inputs of all suites; None where the table is missing. Entity lines are parsed once."""
+
+    def or_none(build: Callable[[], DataFrame]) -> DataFrame | None:
+        try:
+            return build()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    records = or_none(lambda: materialize(entities.routed_records(read_table(spark, root, "entity_lines"))))
+    return {dataset: None if dataset in LOG_ENTITIES and records is None
+            else or_none(lambda dataset=dataset: validation_input(spark, root, dataset, records)) for dataset in SUITES}
 
 
 def validation_run(spark: SparkSession, inputs: dict[str, DataFrame | None], out_root: str,
@@ -94,7 +115,7 @@ def validation_run(spark: SparkSession, inputs: dict[str, DataFrame | None], out
 
 def _single(dataset: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        df = validation_inputs(spark, root)[dataset]
+        df = validation_input(spark, root, dataset)
         return validate_table(spark, df, dataset, scratch_path(spark, "validated"), new_run_id())
 
     run.__name__ = f"validate_{dataset}_at"

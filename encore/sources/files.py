@@ -2,21 +2,47 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.session import shuffle_partitions
+
+HASH_BLOCK = 8 << 20
+
 
 def file_provenance(spark: SparkSession, landing: str, run_id: str) -> DataFrame:
     """One row per regular file under ``landing`` (recursively): path, SHA-256 of its bytes,
-    size, modification time and ``run_id``. Files are hashed by the executors that read them."""
+    size, modification time and ``run_id``.
+
+    The listing reads no content. Executors then read each file from shared storage in blocks,
+    so neither the size of a file nor the memory of a task limits the other."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
-    return files.select(
-        F.col("path"),
-        F.sha2(F.col("content"), 256).alias("sha256"),
-        F.col("length").cast("bigint").alias("size_bytes"),
-        F.col("modificationTime").alias("modified"),
-        F.lit(run_id).alias("run_id"),
-    )
+    listed = files.select("path", F.col("length").cast("bigint").alias("size_bytes"), F.col("modificationTime").alias("modified"))
+    hashed = listed.repartition(shuffle_partitions(spark)).mapInArrow(
+        _with_digests, "path string, size_bytes bigint, modified timestamp, sha256 string")
+    return hashed.select("path", "sha256", "size_bytes", "modified", F.lit(run_id).alias("run_id"))
+
+
+def _with_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        digests = [sha256_of(path) for path in batch.column("path").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())], [*batch.schema.names, "sha256"])
+
+
+def sha256_of(uri: str, block: int = HASH_BLOCK) -> str:
+    """SHA-256 of a file's bytes in hex, read one block at a time."""
+    store, path = fs.FileSystem.from_uri(quote(uri, safe=":/"))  # Spark lists paths unescaped
+    digest = hashlib.sha256()
+    with store.open_input_stream(path) as stream:
+        while data := stream.read(block):
+            digest.update(data)
+    return digest.hexdigest()
 
 
 def list_files(spark: SparkSession, prefix: str, glob: str = "*", recursive: bool = False) -> DataFrame:
