@@ -1,9 +1,9 @@
 """Decoding of relation texts stored as Python literals or JSON.
 
 Session and playlist relations are stored as text, mostly in Python literal style (single
-quotes, ``None``, ``True``, ``False``) and otherwise as JSON. Spark's JSON reader accepts
-single quotes, so the bare Python constants are rewritten to their JSON spelling and the text
-is then parsed by ``from_json`` without leaving the JVM.
+quotes, ``None``, ``True``, ``False``) and otherwise as JSON. The text is taken apart into quoted
+strings and what stands between them, each part is rewritten to JSON, and the whole is parsed by
+``from_json`` without leaving the JVM.
 """
 
 from __future__ import annotations
@@ -16,43 +16,58 @@ from encore.functions.binding import let
 RELATIONS_SCHEMA = (
     "struct<subjects: array<map<string,string>>, objects: array<map<string,string>>>"
 )
-_CHECKED_SCHEMA = (
-    "struct<subjects: array<map<string,string>>, objects: array<map<string,string>>, _corrupt_record: string>"
-)
+_CHECKED_SCHEMA = f"struct<relations: {RELATIONS_SCHEMA}, end: string, _corrupt_record: string>"
+_MAP_SCHEMA = "struct<relations: map<string,string>, end: string, _corrupt_record: string>"
 _LIST_SCHEMA = "array<map<string,string>>"
 
-_JSON_OPTIONS = {
-    "allowSingleQuotes": "true",
-    "allowBackslashEscapingAnyCharacter": "true",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Python constants and their JSON spelling.
 _PY_CONSTANTS = (("None", "null"), ("True", "true"), ("False", "false"))
+# A quoted string in either kind of quotes, the text between two strings, or a quote without its end.
+_PIECE = r"""(?s)'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++|['"]"""
+_NUMBER = r"(?<![\w.+-])([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)(?![\w.])"
+# Stands for an escaped backslash while other escapes are rewritten; a private-use character.
+_BACKSLASH = "\uf8f0"
 
 
 def python_literal_to_json(text: Column) -> Column:
-    """Rewrite bare ``None``/``True``/``False`` in value position to JSON constants.
+    """Rewrite a Python literal, or JSON, to JSON in which every number is a string.
 
-    A constant is rewritten only right after ``:``, ``[`` or ``,`` and right before ``,``,
-    ``]`` or ``}``, which is where a value stands; quoted text keeps its quote character in
-    that position and is therefore left alone.
+    Constants and numbers are rewritten only between quoted strings, and escapes only inside
+    them. As strings, numbers keep the digits they were written with. Texts with one kind of
+    quotes and no escapes, nearly all, are simply cut at the quotes.
     """
-    out = text
-    for py, js in _PY_CONSTANTS:
-        out = let(out, _rewrite(py, js))
-    return out
+
+    def cut_at(quote: str) -> Column:
+        parts = F.transform(F.split(text, quote), lambda p, i: F.when(i % 2 == 0, _json_values(p)).otherwise(p))
+        return F.array_join(parts, '"')
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)), _json_piece)
+    return (F.when(~text.contains("\\") & ~text.contains('"'), cut_at("'"))
+            .when(~text.contains("\\") & ~text.contains("'"), cut_at('"'))
+            .otherwise(F.array_join(pieces, "")))
 
 
-def _rewrite(py: str, js: str):
-    pattern = rf"([:\[,][ \t\r\n]*){py}(?=[ \t\r\n]*[,\]}}])"
+def _json_piece(piece: Column) -> Column:
+    quoted = (F.length(piece) > 1) & F.left(piece, F.lit(1)).isin("'", '"')
+    body = F.substring(piece, F.lit(2), F.length(piece) - 2)
+    return F.when(quoted, F.concat(F.lit('"'), _json_string(body), F.lit('"'))).otherwise(_json_values(piece))
 
-    def apply(t: Column) -> Column:
-        # The regex runs only on texts that contain the constant at all.
-        return F.when(t.contains(py), F.regexp_replace(t, pattern, rf"$1{js}")).otherwise(t)
 
-    return apply
+def _json_string(body: Column) -> Column:
+    plain = F.replace(body, F.lit("\\\\"), F.lit(_BACKSLASH))
+    plain = F.regexp_replace(plain, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    plain = F.replace(F.replace(plain, F.lit("\\'"), F.lit("'")), F.lit('\\"'), F.lit('"'))
+    plain = F.replace(F.replace(plain, F.lit('"'), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\\\"))
+    return F.when(body.contains("\\") | body.contains('"'), plain).otherwise(body)
+
+
+def _json_values(between: Column) -> Column:
+    out = F.when(between.rlike("[0-9]"), F.regexp_replace(between, _NUMBER, '"$1"')).otherwise(between)
+    for py, js in _PY_CONSTANTS:
+        out = F.when(between.contains(py), F.regexp_replace(out, rf"\b{py}\b", js)).otherwise(out)
+    return out
 
 
 def decoded_relations(text: Column) -> Column:
@@ -64,35 +79,24 @@ def decoded_relations(text: Column) -> Column:
     """
 
     def from_text(t: Column) -> Column:
-        def from_struct(s: Column) -> Column:
-            clean = s.isNotNull() & s["_corrupt_record"].isNull()
-            as_map = F.from_json(t, "map<string,string>", _JSON_OPTIONS)
-
-            def listed(key: str) -> Column:
-                return F.from_json(F.try_element_at(as_map, F.lit(key)), _LIST_SCHEMA, _JSON_OPTIONS)
-
-            return F.struct(
-                F.when(clean, F.lit(True)).otherwise(F.coalesce(as_map.isNotNull(), F.lit(False))).alias("valid"),
-                F.when(clean, s["subjects"]).otherwise(listed("subjects")).alias("subjects"),
-                F.when(clean, s["objects"]).otherwise(listed("objects")).alias("objects"),
-            )
-
-        return let(F.from_json(t, _CHECKED_SCHEMA, _JSON_OPTIONS), from_struct)
+        # Spark stops reading after the first value; inside an object, text after it is an error.
+        whole = F.concat(F.lit('{"relations": '), t, F.lit(', "end": "end"}'))
 
-    return let(python_literal_to_json(text), from_text)
+        def complete(s: Column) -> Column:
+            return F.coalesce(s["_corrupt_record"].isNull() & (s["end"] == "end") & s["relations"].isNotNull(), F.lit(False))
 
+        def from_struct(s: Column) -> Column:
+            def from_map(m: Column) -> Column:
+                def listed(key: str) -> Column:
+                    return F.from_json(F.try_element_at(m["relations"], F.lit(key)), _LIST_SCHEMA, _JSON_OPTIONS)
 
-def relations_is_mapping(text: Column) -> Column:
-    """True when the text parses as a mapping (Python literal or JSON object)."""
-    as_map = F.from_json(python_literal_to_json(text), "map<string,string>", _JSON_OPTIONS)
-    return F.coalesce(as_map.isNotNull(), F.lit(False))
+                return F.struct(complete(m).alias("valid"), F.when(complete(m), listed("subjects")).alias("subjects"),
+                                F.when(complete(m), listed("objects")).alias("objects"))
 
+            return F.when(complete(s), F.struct(F.lit(True).alias("valid"), s["relations"]["subjects"].alias("subjects"),
+                                                s["relations"]["objects"].alias("objects"))).otherwise(
+                let(F.from_json(whole, _MAP_SCHEMA, _JSON_OPTIONS), from_map))
 
-def decode_relations_struct(text: Column) -> Column:
-    """The ``subjects`` and ``objects`` lists of a relations text as arrays of string maps.
+        return let(F.from_json(whole, _CHECKED_SCHEMA, _JSON_OPTIONS), from_struct)
 
-    A list that is absent, not a list, or holds a non-mapping element decodes to NULL. Each
-    element maps its keys to values as text: strings unquoted, numbers and booleans as JSON
-    text, ``None``/``null`` as NULL.
-    """
-    return F.from_json(python_literal_to_json(text), RELATIONS_SCHEMA, _JSON_OPTIONS)
+    return let(python_literal_to_json(text), from_text)
