@@ -21,7 +21,7 @@ def file_provenance(spark: SparkSession, landing: str, run_id: str) -> DataFrame
     size, modification time and ``run_id``.
 
     The listing reads no content. Executors then read each file from shared storage in blocks,
-    so neither the size of a file nor the memory of a task limits the other."""
+    so a file may be larger than a task's memory. Spark's listing leaves out empty files."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
     listed = files.select("path", F.col("length").cast("bigint").alias("size_bytes"), F.col("modificationTime").alias("modified"))
     hashed = listed.repartition(shuffle_partitions(spark)).mapInArrow(

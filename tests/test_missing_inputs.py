@@ -21,7 +21,7 @@ def _copy(sf, folder, *tables):
 
 
 def test_files_larger_than_a_block_are_hashed_whole(spark, tmp_path):
-    contents = {"large file.bin": b"0123456789abcdef" * (HASH_BLOCK // 16) + b"end", "empty.bin": b""}
+    contents = {"large file.bin": b"0123456789abcdef" * (HASH_BLOCK // 16) + b"end", "100% small.bin": b"x"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     rows = {r["size_bytes"]: r["sha256"] for r in file_provenance(spark, str(tmp_path), "run-1").collect()}
