@@ -93,10 +93,11 @@ def entity_line_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-def entity_of(member: Column) -> Column:
+def entity_of(member: Column, keywords: tuple[str, ...] = ENTITY_KEYWORDS) -> Column:
+    """The entity type a member feeds: the first keyword in its lower-cased path, else NULL."""
     lowered = F.lower(member)
     out = F.lit(None).cast("string")
-    for keyword in reversed(ENTITY_KEYWORDS):
+    for keyword in reversed(keywords):
         out = F.when(lowered.contains(keyword), F.lit(keyword)).otherwise(out)
     return out
 

@@ -60,20 +60,15 @@ def decode_relations(records: DataFrame) -> DataFrame:
 def unique_records(records: DataFrame) -> DataFrame:
     """Collapse repeated copies of a session record; drop ids whose copies differ.
 
-    Copies are compared on their content (time, properties, relations), so a chunk that was
-    ingested twice counts once. One aggregation with partial (map-side) combining.
+    Copies are equal when all their columns are. They are compared by digest, so each task hands
+    on the text of one copy of an id, however many it has read.
     """
-    content = F.struct(
-        F.col("timestamp").cast("bigint").alias("timestamp"),
-        F.col("properties").cast("string").alias("properties"),
-        F.col("relations").cast("string").alias("relations"),
-    )
-    grouped = records.groupBy(F.col("id").cast("bigint").alias("id")).agg(
-        F.min(content).alias("lo"), F.max(content).alias("hi")
-    )
-    return grouped.where(F.col("lo").eqNullSafe(F.col("hi"))).select(
-        "id", F.col("lo.timestamp").alias("timestamp"), F.col("lo.relations").alias("relations")
-    )
+    digest = F.md5(F.to_json(F.struct(*[c for c in records.columns if c != "id"])))
+    copies = records.select(F.col("id").cast("bigint").alias("id"), F.col("timestamp").cast("bigint").alias("timestamp"),
+                            F.col("relations").cast("string").alias("relations"), digest.alias("digest"))
+    grouped = copies.groupBy("id").agg(F.min("digest").alias("lo"), F.max("digest").alias("hi"),
+                                       F.first(F.struct("timestamp", "relations")).alias("copy"))
+    return grouped.where(F.col("lo") == F.col("hi")).select("id", "copy.timestamp", "copy.relations")
 
 
 def _is_kept_track(o: Column) -> Column:

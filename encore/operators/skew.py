@@ -43,3 +43,8 @@ def split_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: DataFr
     joined_hot = hot_rows.join(small_hot, key, how)
     joined_cold = cold_rows.join(small, key, how)
     return joined_hot.unionByName(joined_cold)
+
+
+def join_by_size(big: DataFrame, small: DataFrame, key: str, how: str) -> DataFrame:
+    """``split_join`` with the hot keys counted in ``big``, which should be a stored table."""
+    return split_join(big, small, key, how, hot_keys(big.groupBy(key).count(), key, "count"))

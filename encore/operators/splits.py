@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import numbered
+from encore.operators.skew import join_by_size
 from encore.session import materialize
 
 
@@ -25,7 +26,7 @@ def holdout_users(sessions: DataFrame, fraction: float = 0.15, seed: int = 42) -
 
 def partition_by_holdout(sessions: DataFrame, held_out: DataFrame) -> DataFrame:
     """Tag sessions 'holdout' when their user is held out and 'pool' otherwise."""
-    flagged = sessions.join(held_out.select("user_id", F.lit(True).alias("_held")), "user_id", "left")
+    flagged = join_by_size(sessions, held_out.select("user_id", F.lit(True).alias("_held")), "user_id", "left")
     return flagged.select(
         "session_id",
         "user_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import global_row_number, numbered
-from encore.operators.skew import hot_keys, split_join
+from encore.operators.skew import join_by_size
 
 
 def build_index(ids: DataFrame, id_col: str) -> DataFrame:
@@ -43,7 +43,7 @@ def user_vocab(vocab: DataFrame) -> DataFrame:
 
 def encode_interactions(pruned: DataFrame, vocab: DataFrame) -> DataFrame:
     """Track and user ids to indexes: unknown tracks are dropped, unknown users become 0."""
-    encoded = pruned.join(item_vocab(vocab), "track_id", "inner").join(user_vocab(vocab), "user_id", "left")
+    encoded = join_by_size(join_by_size(pruned, item_vocab(vocab), "track_id", "inner"), user_vocab(vocab), "user_id", "left")
     return encoded.select(
         "session_id",
         "position",
@@ -68,9 +68,7 @@ def encode_prefix(events: DataFrame, items: DataFrame, key: str = "arrival_seq",
     if ratios_col:
         cols.insert(1, ratios_col)
     exploded = events.select(*cols)
-    support = exploded.groupBy("_tid").count()
-    matched = split_join(exploded, items.withColumnRenamed("track_id", "_tid"), "_tid", "inner",
-                         hot_keys(support, "_tid", "count"))
+    matched = join_by_size(exploded, items.withColumnRenamed("track_id", "_tid"), "_tid", "inner")
     fields = [F.col("_pos"), F.col("item_idx")]
     if ratios_col:
         fields.append(F.get(F.col(ratios_col), F.col("_pos")).alias("_ratio"))

@@ -3,9 +3,9 @@
 The ingest job reads only members not yet recorded as complete in the ledger, writes
 accepted records as Parquet partitioned by entity in files of at most ``rows_per_file``
 rows, writes rejected lines with their reason, and then appends one ledger row per member
-it finished. A rerun after a failure redoes only the members without a ledger row, and
-each run writes under its own run directory, so partial output of a failed run is never
-mixed into a finished one.
+it finished. A rerun after a failure redoes only the members without a ledger row. Each run
+writes under its own run directory, and ``finished_records`` reads only the runs that the
+ledger names, so partial output of a failed run is never mixed in.
 """
 
 from __future__ import annotations
@@ -45,8 +45,13 @@ class IngestResult:
 
 
 def ingest_entity_logs(spark: SparkSession, lines: DataFrame, out_root: str, run_id: str | None = None,
-                       rows_per_file: int = ROWS_PER_FILE) -> IngestResult:
-    """Run one incremental ingest of ``lines`` (member, line_no, line) into ``out_root``."""
+                       rows_per_file: int = ROWS_PER_FILE,
+                       keywords: tuple[str, ...] = entities.ENTITY_KEYWORDS) -> IngestResult:
+    """Run one incremental ingest of ``lines`` (member, line_no, line) into ``out_root``.
+
+    ``keywords`` are the entity types to take in; members that feed none of them are ignored.
+    """
+    entity = entities.entity_of(F.col("member"), keywords)
     run_id = run_id or new_run_id()
     checkpoint_dir(spark)
     root = out_root.rstrip("/")
@@ -55,10 +60,10 @@ def ingest_entity_logs(spark: SparkSession, lines: DataFrame, out_root: str, run
     members = lines.select(F.col("member").alias("path")).distinct()
     todo = materialize(pending_inputs(members, read_ledger(spark, ledger_path)))
     work = lines.join(todo.withColumnRenamed("path", "member"), "member", "left_semi")
-    work = work.where(entities.entity_of(F.col("member")).isNotNull())  # before parsing
-    checked = materialize(entities.checked_lines(work).withColumn("entity", entities.entity_of(F.col("member"))))
+    work = work.where(entity.isNotNull())  # before parsing
+    checked = materialize(entities.checked_lines(work).withColumn("entity", entity))
 
-    records = entities.accepted_records(checked).withColumn("entity", entities.entity_of(F.col("member"))).select(
+    records = entities.accepted_records(checked).withColumn("entity", entity).select(
         "entity", "member", "line_no", "id", "timestamp", "properties", "relations")
     records_path = f"{root}/records/run={run_id}"
     records.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).partitionBy("entity").parquet(records_path)
@@ -109,6 +114,14 @@ def read_records(spark: SparkSession, records_path: str) -> DataFrame:
         "entity", "member", "line_no", "id", "timestamp", "properties", "relations")
 
 
+def finished_records(spark: SparkSession, out_root: str) -> DataFrame:
+    """The accepted records of all finished runs under ``out_root``."""
+    root = out_root.rstrip("/")
+    runs = read_ledger(spark, f"{root}/ledger").select(F.col("run_id").alias("run")).distinct()
+    records = spark.read.schema(f"{RECORDS_SCHEMA}, run string").parquet(f"{root}/records")
+    return records.join(runs, "run", "left_semi").drop("run")
+
+
 def entity_records(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return entities.routed_records(_lines(spark, root)).where(F.col("entity") == entity)
 

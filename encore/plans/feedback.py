@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from encore.operators import drift, feedback
 from encore.operators.serving import inference_features
 from encore.operators.vocab import encode_prefix, item_vocab
-from encore.plans.session_dataset import build_dataset
+from encore.plans.session_dataset import train_users
 from encore.plans.sessions import PARAMS, build_vocab_at
 from encore.sources.manifests import read_baseline, resolve_vocab_version
-from encore.session import scratch_path
+from encore.plans.vocabulary import publish_vocabulary, serving_vocabulary
+from encore.session import materialize, new_run_id, scratch_path
 from encore.sources.tables import read_table
 from encore.streaming.drift_monitor import run_drift_check
 
@@ -89,8 +90,7 @@ def new_user_rate_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _train_users(spark: SparkSession, root: str) -> DataFrame:
-    ds = build_dataset(read_table(spark, root, "session_records"), PARAMS)
-    return ds.split.where(F.col("split") == "train").select("user_id")
+    return train_users(read_table(spark, root, "session_records"), PARAMS)
 
 
 def unseen_user_rate_at(spark: SparkSession, root: str) -> DataFrame:
@@ -139,10 +139,9 @@ def resolve_vocab_version_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serve_inference_features_at(spark: SparkSession, root: str) -> DataFrame:
-    """Model inputs for every requested session; the vocabulary version is resolved once."""
-    events = _events(spark, root)
-    resolve_vocab_version(read_table(spark, root, "vocab_versions"))
-    state = feedback.latest_session_event(normalize_feedback_at(spark, root))
-    items = item_vocab(build_vocab_at(spark, root))
-    return inference_features(feedback.request_session_ids(events), state, items)
+    """Model inputs for every requested session, encoded with the vocabulary published for it."""
+    serving = scratch_path(spark, "serving")
+    publish_vocabulary(spark, item_vocab(build_vocab_at(spark, root)), new_run_id(), serving)
+    state = materialize(feedback.latest_session_event(normalize_feedback_at(spark, root)))
+    return inference_features(feedback.request_session_ids(_events(spark, root)), state, serving_vocabulary(spark, serving))
 

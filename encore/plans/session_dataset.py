@@ -10,7 +10,7 @@ checkpoint folder, which also cuts lineage for executor-loss recovery.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from encore.operators import pruning, sessions, splits, vocab
 from encore.operators.sequences import build_sequences
-from encore.operators.skew import hot_keys, split_join
+from encore.operators.skew import join_by_size
 from encore.operators.sessions import DatasetParams
 from encore.session import materialize, new_run_id
-from encore.sinks.versioned import write_manifest, write_tables
+from encore.sinks.versioned import run_dir, write_manifest, write_tables
 
 
 @dataclass
@@ -59,9 +59,8 @@ def parse_records(records: DataFrame, params: DatasetParams = DatasetParams()) -
     return materialize(sessions.parse_sessions(records, params.skip_threshold))
 
 
-def build_dataset(records: DataFrame, params: DatasetParams = DatasetParams(),
-                  parsed: DataFrame | None = None) -> SessionDataset:
-    parsed = parsed if parsed is not None else parse_records(records, params)
+def _remaining(parsed: DataFrame, params: DatasetParams) -> tuple[DataFrame, DataFrame, int, DataFrame, DataFrame]:
+    """Sessions of the right length, pruned plays, pruning rounds, sessions left and their split."""
     filtered = sessions.filter_session_length(
         sessions.engaged_length(parsed), params.min_session_len, params.max_session_len
     )
@@ -70,18 +69,38 @@ def build_dataset(records: DataFrame, params: DatasetParams = DatasetParams(),
         engaged, params.min_item_support, params.min_session_len, params.min_user_sessions,
         params.max_prune_rounds,
     )
-    vocabulary = materialize(vocab.build_vocab(pruned))
     survivors = materialize(splits.surviving_sessions(filtered, pruned))
     split = materialize(splits.train_test_split(survivors, params.user_holdout_fraction, params.seed, params.test_fraction))
+    return filtered, pruned, rounds, survivors, split
+
+
+def train_users(records: DataFrame, params: DatasetParams = DatasetParams()) -> DataFrame:
+    """The distinct users of the sessions that a dataset of ``records`` would train on."""
+    split = _remaining(parse_records(records, params), params)[-1]
+    return _train_users(split)
+
+
+def _train_users(split: DataFrame) -> DataFrame:
+    return split.where(F.col("split") == "train").select("user_id").distinct()
+
+
+def build_dataset(records: DataFrame, params: DatasetParams = DatasetParams(),
+                  live: DataFrame | None = None) -> SessionDataset:
+    """Build a dataset from session records and, when given, ``live`` sessions.
+
+    ``live`` has the columns of ``parse_sessions``, with session ids that no record has.
+    """
+    parsed = parse_records(records, params)
+    filtered, pruned, rounds, survivors, split = _remaining(
+        parsed if live is None else parsed.unionByName(live), params)
+    vocabulary = materialize(vocab.build_vocab(pruned))
     # Items are encoded per play; the user index is attached per session, so the heavy user
     # is joined once per session instead of once per play.
-    support = pruned.groupBy("track_id").count()
-    hot = hot_keys(support, "track_id", "count")
-    plays = split_join(pruned, vocab.item_vocab(vocabulary), "track_id", "inner", hot).select(
+    plays = join_by_size(pruned, vocab.item_vocab(vocabulary), "track_id", "inner").select(
         "session_id", "position", "item_idx", F.lit(0).cast("bigint").alias("user_idx"), "playratio"
     )
     seqs = build_sequences(plays).drop("user_idx")
-    session_users = survivors.select("session_id", "user_id").join(vocab.user_vocab(vocabulary), "user_id", "left")
+    session_users = join_by_size(survivors.select("session_id", "user_id"), vocab.user_vocab(vocabulary), "user_id", "left")
     seqs = seqs.join(session_users.select("session_id", F.coalesce("user_idx", F.lit(0)).cast("bigint").alias("user_idx")),
                      "session_id", "inner").select("session_id", "user_idx", "item_idxs", "playratios")
     dataset = splits.assign_sequences(seqs, split)
@@ -131,14 +150,16 @@ def write_dataset(spark: SparkSession, ds: SessionDataset, root: str, version: s
                   run_id: str | None = None) -> dict:
     """Write every table of the build under a new run directory, then the manifest.
 
-    Returns the manifest document: version, created_at, params, stats and paths.
+    The sequences are computed once, for both splits, and the statistics are taken from what was
+    written. Returns the manifest document: version, created_at, params, stats and paths.
     """
     version = version or version_for()
     run_id = run_id or new_run_id()
-    paths = write_tables(
+    sequences = f"{run_dir(root, version, run_id)}/sequences.parquet"
+    ds.dataset.write.mode("errorifexists").partitionBy("split").parquet(sequences)
+    paths = {"sequences": sequences} | write_tables(
         {
-            "train": ds.dataset.where(F.col("split") == "train").drop("split"),
-            "test": ds.dataset.where(F.col("split") == "test").drop("split"),
+            "train_users": _train_users(ds.split),
             "item_vocab": ds.items,
             "user_vocab": ds.users,
             "interactions": ds.interactions,
@@ -146,7 +167,8 @@ def write_dataset(spark: SparkSession, ds: SessionDataset, root: str, version: s
         },
         root, version, run_id,
     )
-    stats_row = dataset_stats(ds).collect()[0].asDict()
+    written = replace(ds, dataset=spark.read.schema(ds.dataset.schema).parquet(sequences))
+    stats_row = dataset_stats(written).collect()[0].asDict()
     doc = {
         "version": version,
         "run_id": run_id,
@@ -154,6 +176,12 @@ def write_dataset(spark: SparkSession, ds: SessionDataset, root: str, version: s
         "params": ds.params.as_dict(),
         "stats": stats_row,
         "paths": paths,
+        "sequence_schema": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ds.dataset.schema),
     }
     write_manifest(spark, doc, root, version, run_id)
     return doc
+
+
+def read_sequences(spark: SparkSession, manifest: dict) -> DataFrame:
+    """The train and test sequences of a written dataset, with the columns they were built with."""
+    return spark.read.schema(manifest["sequence_schema"]).parquet(manifest["paths"]["sequences"])

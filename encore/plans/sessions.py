@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from encore.operators import pruning, sessions, splits, vocab
 from encore.operators.sequences import clean_playratios
 from encore.operators.sessions import DatasetParams
-from encore.plans.session_dataset import build_dataset, dataset_stats, parse_records, write_dataset
+from encore.plans.session_dataset import build_dataset, dataset_stats, parse_records, read_sequences, write_dataset
 from encore.session import materialize, scratch_path
 from encore.sources.tables import read_table
 
@@ -137,10 +137,7 @@ def assign_sequences_at(spark: SparkSession, root: str) -> DataFrame:
 def build_session_dataset_at(spark: SparkSession, root: str) -> DataFrame:
     """Build, write a new version under the scratch area, and return its sequences with split."""
     ds = _dataset(spark, root)
-    doc = write_dataset(spark, ds, scratch_path(spark, "datasets"))
-    train = spark.read.parquet(doc["paths"]["train"]).withColumn("split", F.lit("train"))
-    test = spark.read.parquet(doc["paths"]["test"]).withColumn("split", F.lit("test"))
-    return train.unionByName(test)
+    return read_sequences(spark, write_dataset(spark, ds, scratch_path(spark, "datasets")))
 
 
 def dataset_manifest_stats_at(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Publishing the serving item vocabulary.
 
 The serving vocabulary is a Parquet table that is replaced as a whole: each publish writes
-a complete new copy under its own directory and then appends a row to the version table;
-readers take the newest version row, so no id of an older version survives unless the new
-version has it. The version label is the listing path chosen by ``resolve_vocab_version``.
+a complete new copy under its own directory and then appends a row to the version listing.
+Readers take the row that ``resolve_vocab_version`` chooses, so no id of an older version
+survives unless the new version has it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from encore.session import new_run_id, scratch_path
 from encore.sources.manifests import resolve_vocab_version
 from encore.sources.tables import read_table
 
-VERSION_TABLE_SCHEMA = "version string, run_id string, path string, keys bigint, published_at string"
+LISTING_SCHEMA = "path string, modified timestamp, date string, run_id string"
 
 
 def publish_vocabulary(spark: SparkSession, items: DataFrame, version: str, serving_root: str,
@@ -33,21 +33,17 @@ def publish_vocabulary(spark: SparkSession, items: DataFrame, version: str, serv
     path = f"{root}/vocab/run={run_id}"
     table = items.select(F.lit(version).alias("version"), "track_id", F.col("item_idx").alias("idx"))
     table.write.mode("errorifexists").parquet(path)
-    published = spark.read.parquet(path)
-    keys = published.count()
-    record = spark.createDataFrame(
-        [(version, run_id, path, keys, datetime.now(timezone.utc).isoformat())], VERSION_TABLE_SCHEMA)
-    record.write.mode("append").parquet(f"{root}/vocab_versions")
-    return published
+    now = datetime.now(timezone.utc)
+    listed = spark.createDataFrame([(path, now, now.strftime("%Y%m%d"), run_id)], LISTING_SCHEMA)
+    listed.write.mode("append").parquet(f"{root}/vocab_versions")
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def serving_vocabulary(spark: SparkSession, serving_root: str) -> DataFrame:
-    """The current serving vocabulary: the table of the newest version row."""
-    versions = spark.read.parquet(f"{serving_root.rstrip('/')}/vocab_versions")
-    newest = versions.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
-    if not newest:
-        raise LookupError("no published vocabulary")
-    return spark.read.parquet(newest[0]["path"])
+    """The newest published vocabulary as (track_id, item_idx), for encoding prefixes."""
+    listing = spark.read.schema(LISTING_SCHEMA).parquet(f"{serving_root.rstrip('/')}/vocab_versions")
+    path = resolve_vocab_version(listing).collect()[0]["path"]
+    return spark.read.parquet(path).select("track_id", F.col("idx").alias("item_idx"))
 
 
 def publish_vocabulary_at(spark: SparkSession, root: str) -> DataFrame:

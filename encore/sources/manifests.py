@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.jsontext import is_json_object
@@ -23,6 +25,31 @@ def read_baseline(manifests: DataFrame) -> DataFrame:
     return parsed.select("version", "created_at", *[F.col(f"_m.stats.{c}").alias(c) for c in BASELINE_COLUMNS])
 
 
+def stored_manifests(spark: SparkSession, dataset_root: str) -> DataFrame:
+    """The current manifest of every dataset version under ``dataset_root``.
+
+    Columns version, created_at and manifest, as ``read_baseline`` takes them. A version that was
+    written again has several manifests, of which the newest counts. No versions give no rows.
+    """
+    try:
+        texts = spark.read.text(f"{dataset_root.rstrip('/')}/*/manifests/*.json")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        texts = spark.createDataFrame([], "value string")
+    named = texts.select(F.from_json("value", "version string, created_at timestamp").alias("_m"), F.col("value").alias("manifest"))
+    return named.groupBy("_m.version").agg(
+        F.max("_m.created_at").alias("created_at"), F.max_by("manifest", "_m.created_at").alias("manifest"))
+
+
+def newest_manifest(manifests: DataFrame) -> dict:
+    """The manifest with the latest ``created_at``, read as a document."""
+    newest = manifests.orderBy(F.col("created_at").desc(), F.col("version").desc()).limit(1).collect()
+    if not newest:
+        raise NoVersionError("no dataset has been written")
+    return json.loads(newest[0]["manifest"])
+
+
 class NoVersionError(LookupError):
     """No vocabulary version matches the request."""
 

@@ -1,10 +1,11 @@
 """The drift monitor: compare the newest production batches with the training baseline.
 
-``run_drift_check`` is one run: it reads the last ``batches`` production batches written by
-the feedback collector, computes the drift row and appends its metrics to the history table.
+``run_drift_check`` is one run: it computes the drift row of a window of production events and
+appends its metrics to the history table.
 ``monitor_drift_stream`` runs that check from a Structured Streaming query over the production
 folder, so a new check happens on each trigger that sees new batch files (hourly by default,
-or ``availableNow`` from a scheduler). An alert is a column value; the run never fails because
+or ``availableNow`` from a scheduler). Each check takes the last ten full batches of events and
+the newest dataset that is stored at that moment. An alert is a column value; the run never fails because
 of it.
 """
 
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators import drift
+from encore.session import materialize
 from encore.sources.files import list_files
+from encore.sources.manifests import newest_manifest, read_baseline, stored_manifests
+from encore.streaming.feedback_stream import read_production
 
 PRODUCTION_SCHEMA = ("arrival_seq bigint, session_id string, user_id bigint, prefix_track_ids array<bigint>, "
                      "playratios array<double>, session_len bigint, timestamp string, source string, ingested_at string")
@@ -62,22 +66,25 @@ def run_drift_check(spark: SparkSession, production: DataFrame, baselines: DataF
     """One monitoring run over ``production`` rows; returns the drift row (none when empty)."""
     run_time = run_time or datetime.now(timezone.utc)
     baseline = drift.newest_baseline(baselines)
-    report = drift.drift_report(production, baseline, train_users, run_time).persist()
+    report = materialize(drift.drift_report(production, baseline, train_users, run_time))
     append_history(drift.drift_metrics(report, baseline), history, run_time)
     return report
 
 
-def monitor_drift_stream(spark: SparkSession, production_prefix: str, baselines: DataFrame, train_users: DataFrame,
-                         history: str, checkpoint: str, trigger: dict | None = None,
+def monitor_drift_stream(spark: SparkSession, production_prefix: str, dataset_root: str, history: str,
+                         checkpoint: str, trigger: dict | None = None, batch_size: int = 100,
                          batches: int = 10) -> StreamingQuery:
-    """Run ``run_drift_check`` over the newest batches whenever new production files arrive."""
+    """Run ``run_drift_check`` over the newest full batches whenever new production files arrive."""
     arrivals = spark.readStream.schema(PRODUCTION_SCHEMA).option("recursiveFileLookup", "true").parquet(production_prefix)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        window = read_production_window(spark, production_prefix, batches)
-        run_drift_check(spark, window, baselines, train_users, history)
+        production = read_production(spark, production_prefix)
+        window = drift.last_full_batches(production, production.count(), batch_size, batches)
+        manifests = stored_manifests(spark, dataset_root)
+        users = spark.read.parquet(newest_manifest(manifests)["paths"]["train_users"])
+        run_drift_check(spark, window, read_baseline(manifests), users, history)
 
     return (arrivals.select("arrival_seq").writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(handle).trigger(**(trigger or {"processingTime": "1 hour"})).start())

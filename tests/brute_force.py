@@ -142,8 +142,11 @@ def prune(rows, item_k=5, sess_k=3, user_k=3, max_rounds=5):
     return rows, rounds
 
 
-def dataset(records, threshold=0.25, lo=3, hi=100, item_k=5, sess_k=3, user_k=3, holdout=0.15, seed=42, test_fraction=0.2):
+def dataset(records, threshold=0.25, lo=3, hi=100, item_k=5, sess_k=3, user_k=3, holdout=0.15, seed=42, test_fraction=0.2,
+            live=((), ())):
+    """The encoded sequences of ``records``; ``live`` has further sessions and plays."""
     sessions, plays = sessions_and_plays(records, threshold)
+    sessions, plays = [*sessions, *live[0]], [*plays, *live[1]]
     keep = {s["session_id"] for s in sessions if lo <= s["engaged_length"] <= hi}
     engaged = [p for p in plays if p[0] in keep and not p[6]]
     pruned, _ = prune(engaged, item_k, sess_k, user_k)

@@ -76,8 +76,9 @@ def test_write_dataset_versions_survive_rewrite(spark, sf001, tmp_out):
     second = D.write_dataset(spark, ds, tmp_out, "v20250101-001", "run-b")
     current = read_current_manifest(spark, tmp_out, "v20250101-001")
     assert current["run_id"] == "run-b"
-    assert spark.read.parquet(first["paths"]["train"]).count() == spark.read.parquet(second["paths"]["train"]).count()
-    assert current["stats"]["train_sequences"] == spark.read.parquet(current["paths"]["train"]).count()
+    rows = [sorted(map(tuple, D.read_sequences(spark, doc).collect())) for doc in (first, second)]
+    assert rows[0] == rows[1] == sorted(map(tuple, ds.dataset.collect()))
+    assert current["stats"]["train_sequences"] == D.read_sequences(spark, current).where("split = 'train'").count()
 
 
 def _chain_interactions(spark):
