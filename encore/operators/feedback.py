@@ -94,14 +94,14 @@ def _event_row(v: Column) -> Column:
     return let(fields, build)
 
 
-def check_events(events: DataFrame, keep: str = "all") -> DataFrame:
+def check_events(events: DataFrame, keep: str = "all", extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``events`` (arrival_seq, received_at, body) with their checked event ``e``.
 
-    ``keep`` is 'all', 'accepted' or 'rejected'. The body is parsed once per row; selecting
+    ``keep`` is 'all', 'accepted' or 'rejected'; ``extra`` names more columns to hand on. The body is parsed once per row; selecting
     rows through a generator keeps the optimizer from copying the parse into a filter.
     """
     row = F.struct(F.col("arrival_seq").cast("bigint").alias("arrival_seq"), F.col("received_at"), F.col("body"),
-                   let(strict_json(F.col("body")), _event_row).alias("e"))
+                   let(strict_json(F.col("body")), _event_row).alias("e"), *extra)
     if keep == "accepted":
         rows = F.filter(F.array(row), lambda r: r["e"]["reason"].isNull())
     elif keep == "rejected":
@@ -114,10 +114,10 @@ def check_events(events: DataFrame, keep: str = "all") -> DataFrame:
 _EVENT_FIELDS = ("session_id", "user_id", "prefix_track_ids", "playratios", "timestamp", "source")
 
 
-def accepted_events(checked: DataFrame) -> DataFrame:
+def accepted_events(checked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Accepted rows of ``check_events`` as typed events."""
     return checked.where(F.col("e.reason").isNull()).select(
-        "arrival_seq", "received_at", *[F.col(f"e.{c}").alias(c) for c in _EVENT_FIELDS])
+        "arrival_seq", "received_at", *[F.col(f"e.{c}").alias(c) for c in _EVENT_FIELDS], *extra)
 
 
 def rejected_bodies(checked: DataFrame) -> DataFrame:
@@ -155,12 +155,12 @@ def repair_playratios(events: DataFrame) -> DataFrame:
     return events.select("arrival_seq", repair_ratios(F.col("playratios"), F.col("prefix_track_ids")).alias("playratios"))
 
 
-def normalize_feedback(events: DataFrame, keep_received_at: bool = False) -> DataFrame:
+def normalize_feedback(events: DataFrame, keep_received_at: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Production session rows: repaired ratios, prefix length, event time filled with the
     receive time when missing or empty, and the receive time as ingestion time."""
     received = iso_utc_micros(F.col("received_at"))
     ts = F.col("timestamp")
-    extra = ["received_at"] if keep_received_at else []
+    kept = ["received_at"] if keep_received_at else []
     return events.select(
         "arrival_seq",
         "session_id",
@@ -171,6 +171,7 @@ def normalize_feedback(events: DataFrame, keep_received_at: bool = False) -> Dat
         F.when(ts.isNotNull() & (ts != F.lit("")), ts).otherwise(received).alias("timestamp"),
         "source",
         received.alias("ingested_at"),
+        *kept,
         *extra,
     )
 

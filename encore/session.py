@@ -61,6 +61,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{new_run_id()}"
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has written itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def new_run_id() -> str:
     """A sortable, unique run id: UTC time to the millisecond plus a random suffix."""
     now = datetime.now(timezone.utc)
