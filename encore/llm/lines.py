@@ -29,6 +29,12 @@ TILE_ROWS = 256
 #: Characters hashed at a time, which bounds the memory for long lines and large batches.
 BLOCK_CHARS = 1 << 17
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: A line's place in the corpus is doc * PLACES + line_no: one number, so that Spark can take minima by hash.
+PLACES = 1 << 31
+
+
+def _place(doc: str, line_no: str) -> Column:
+    return F.col(doc).cast("decimal(19,0)") * F.lit(PLACES).cast("decimal(10,0)") + F.col(line_no)
 
 
 def _shingles(lines: list[str], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -154,22 +160,34 @@ def _split(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.trim("line") != "").withColumns({"x": F.xxhash64("line"), "y": F.hash("line")})
 
 
+def _texts(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``node`` and ``line`` for the lines in ``wanted`` (node, doc, line_no).
+
+    Documents are joined whole and then opened, so only the lines asked for become rows.
+    """
+    asked = wanted.groupBy("doc").agg(F.collect_list(F.struct("node", "line_no")).alias("asked"))
+    found = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(asked, "doc")
+    return found.select(F.inline(let(F.split("text", "\n"), lambda lines: F.transform(
+        "asked", lambda a: F.struct(a["node"].alias("node"), F.get(lines, a["line_no"]).alias("line"))))))
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    similarity: float = SIMILARITY) -> DataFrame:
     """The lines to drop: ``doc`` and ``line_no`` of all but the first line of each component."""
     lines = store(_with_keys(_split(docs, id_col, text_col)), "lines")
     bands = [f"band_{i}" for i in range(BANDS)]
     distinct = store(
-        lines.groupBy("x", "y").agg(F.min(F.struct("doc", "line_no")).alias("first"), *(F.max(b).alias(b) for b in bands))
+        lines.groupBy("x", "y").agg(F.min(_place("doc", "line_no")).alias("first"), *(F.max(b).alias(b) for b in bands))
         .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
     keyed = distinct.select("node", F.explode(F.array(*bands)).alias("key"))
     # lines that share several bands would meet several times: of buckets with equal members one is enough
     buckets = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
                .where(F.col("n") > 1).groupBy("n", "members").agg(F.min("key").alias("key")))
     members = store(keyed.join(buckets.select("key", "n"), "key").distinct(), "candidates")
-    wanted = (members.select("node").distinct().join(distinct, "node")
-              .select("node", F.col("first.doc").alias("doc"), F.col("first.line_no").alias("line_no")))
-    texts = _split(docs, id_col, text_col).join(wanted, ["doc", "line_no"]).select("node", "line")
+    line_no = F.pmod("first", F.lit(PLACES))
+    wanted = (members.select("node").distinct().join(distinct.withColumn("line_no", line_no), "node")
+              .select("node", ((F.col("first") - F.col("line_no")) / PLACES).cast("long").alias("doc"), F.col("line_no").cast("int")))
+    texts = _texts(docs, wanted, id_col, text_col)
     dealt = deal(members.join(texts, "node"), F.ceil(F.col("n") / TILE_ROWS), ["node"]).drop("n")
     links = hold_meetings(dealt, ["key"], lambda: _Lines(similarity), "a long, b long", texts=("line",))
     components = connected_components(links, "a", "b")
@@ -178,7 +196,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keepers = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     return (lines.select("doc", "line_no", "x", "y")
             .join(grouped.join(keepers, "component").select("x", "y", "kept"), ["x", "y"])
-            .where((F.col("doc") != F.col("kept.doc")) | (F.col("line_no") != F.col("kept.line_no")))
+            .where(_place("doc", "line_no") != F.col("kept"))
             .select("doc", "line_no"))
 
 
