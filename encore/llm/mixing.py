@@ -2,8 +2,8 @@
 
 Token counts are summed per combination of, say, source, language and topic. The sums are scaled
 to the targets of each column in turn until the targets of all columns hold at once. The ratio of
-the fitted to the original weight of a combination then gives the probability with which its
-documents are kept. Everything runs as DataFrame expressions.
+the fitted to the original weight of a combination, relative to the highest, then is the
+probability with which its documents are kept. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from encore.llm.storage import store
 
 #: Passes over all columns. The error left shrinks with each by a factor that depends on how
 #: closely the columns are tied to each other.
-ROUNDS = 10
+ROUNDS = 20
 #: Default targets are the natural shares raised to this power, which lifts small groups.
 FLATTEN = 0.85
-#: The share of all tokens, in the combinations most wanted, that is kept whole. Without it one
-#: rare combination with a very high rate would thin out everything else.
-KEPT_WHOLE = 0.1
+#: Size of the mixture aimed at, as a part of the largest for which every single value has enough
+#: tokens. Closer to 1 more is kept, but the fit needs more rounds.
+FULLNESS = 0.8
 TOPICS = 12
 #: Fewest letters of a word that can stand for a topic.
 TOPIC_LETTERS = 6
@@ -44,30 +44,45 @@ def topic_of(docs: DataFrame, text_col: str, topics: int = TOPICS) -> Column:
 
 
 def _shares(cells: DataFrame, column: str, targets: DataFrame | None) -> DataFrame:
-    """The share of all tokens that each value of ``column`` is to have; the shares add up to 1."""
+    """The share of all tokens that each value of ``column`` is to have; the shares add up to 1.
+
+    ``size`` is that of the largest mixture for which the value has enough tokens.
+    """
     sums = cells.groupBy(column).agg(F.sum("tokens").alias("tokens"))
     if targets is None:
-        wanted = sums.select(F.col(column).alias("value"), F.pow("tokens", F.lit(FLATTEN)).alias("target"))
+        wanted = sums.select(F.col(column).alias("value"), "tokens", F.pow("tokens", F.lit(FLATTEN)).alias("target"))
     else:
         given = targets.select(F.col(column).alias("given"), "target")
         wanted = (sums.join(given, F.col(column).eqNullSafe(F.col("given")), "left")
-                  .select(F.col(column).alias("value"), F.coalesce("target", F.lit(0)).alias("target")))
-    return wanted.crossJoin(wanted.agg(F.sum("target").alias("all"))).select("value", (F.col("target") / F.col("all")).alias("share"))
+                  .select(F.col(column).alias("value"), "tokens", F.coalesce("target", F.lit(0)).alias("target")))
+    share = F.try_divide("target", "all")
+    return wanted.crossJoin(wanted.agg(F.sum("target").alias("all"))).select(
+        "value", share.alias("share"), F.try_divide(F.col("tokens"), share).alias("size"))
 
 
 def rake(cells: DataFrame, columns: list[str], targets: dict[str, DataFrame] | None = None,
-         rounds: int = ROUNDS) -> DataFrame:
+         rounds: int = ROUNDS, fullness: float | None = None) -> DataFrame:
     """Add ``weight`` to a table of combinations with their ``tokens``.
 
-    The weights add up to 1, and those of each value of each column to its target.
+    The weights add up to 1, and those of each value of each column to its target. With
+    ``fullness`` all rounds but the last also keep each combination within the tokens it has for a
+    mixture of that size, and others with the same values make up for it. Otherwise one rare
+    combination with a very high rate would thin out everything else.
     """
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for column in columns:
-        shares = _shares(cells, column, (targets or {}).get(column)).withColumnRenamed("share", f"share_{column}")
+        shares = _shares(cells, column, (targets or {}).get(column)).withColumnsRenamed(
+            {"share": f"share_{column}", "size": f"size_{column}"})
         fitted = fitted.join(shares, F.col(column).eqNullSafe(F.col("value"))).drop("value")
-    for column in columns * rounds:
+    if fullness:
+        size = F.min(F.array_min(F.array(*(f"size_{c}" for c in columns))))
+        fitted = fitted.crossJoin(fitted.agg((size * fullness).alias("size")))
+    for i, column in enumerate(columns * rounds):
         now = F.sum("weight").over(Window.partitionBy(column))
-        fitted = fitted.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"share_{column}") / now).otherwise(0.0))
+        weight = F.when(now > 0, F.col("weight") * F.col(f"share_{column}") / now).otherwise(0.0)
+        if fullness and i < len(columns) * (rounds - 1):
+            weight = F.least(weight, F.col("tokens") / F.col("size"))
+        fitted = fitted.withColumn("weight", weight)
     return fitted.select(*columns, "tokens", "weight")
 
 
@@ -78,8 +93,9 @@ def mix(docs: DataFrame, columns: tuple[str, ...] = ("source", "lang"), targets:
     Documents are weighed by tokens and balanced on ``columns`` and on their topic. ``targets``
     has, for any of these columns, a table of its values with a ``target`` in any unit; a value
     that the table lacks gets none. Columns without a table follow their natural shares,
-    flattened. Probabilities are in proportion to the fitted rates; the combinations with the
-    highest rates, a tenth of the tokens, are kept whole. The choice depends on ``seed`` and the id alone, so a repeated task repeats it.
+    flattened. Probabilities are in proportion to the fitted rates, so the tokens kept can be
+    expected to meet the targets; a high target for a small group makes the mixture small. The
+    choice depends on ``seed`` and the id alone, so a repeated task repeats it.
 
     Returns the id, ``columns``, ``topic``, ``tokens``, ``probability`` and ``kept``. A null is a
     value like any other, a null or empty text has one token and the topic ``other``.
@@ -88,11 +104,11 @@ def mix(docs: DataFrame, columns: tuple[str, ...] = ("source", "lang"), targets:
                                  estimated_tokens(F.col(text_col)).alias("tokens")), "labelled")
     by = [*columns, "topic"]
     cells = store(labelled.groupBy(*by).agg(F.sum("tokens").alias("tokens")), "combinations")
-    rates = store(rake(cells, by, targets).select(*by, "tokens", (F.col("weight") / F.col("tokens")).alias("rate")), "rates")
-    full = rates.agg(F.percentile("rate", 1 - KEPT_WHOLE, F.col("tokens")).alias("full"))
+    rates = store(rake(cells, by, targets, fullness=FULLNESS).select(*by, (F.col("weight") / F.col("tokens")).alias("rate")), "rates")
+    full = rates.agg(F.max("rate").alias("full"))
     rates = rates.crossJoin(full).select(
         *(F.col(c).alias(f"_{c}") for c in by),
-        F.least(F.coalesce(F.try_divide("rate", "full"), F.lit(0.0)), F.lit(1.0)).alias("probability"))
+        F.coalesce(F.try_divide("rate", "full"), F.lit(0.0)).alias("probability"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(float(1 << 53))
     return (labelled.join(rates, same).drop(*(f"_{c}" for c in by))

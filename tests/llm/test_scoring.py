@@ -110,3 +110,17 @@ def test_mixture_lifts_small_sources_and_keeps_columns(docs_of):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in rows if r["kept"]}
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_tokens_kept_meet_the_targets_of_a_small_source(spark, docs_of):
+    docs = docs_of([prose(i) for i in range(2000)], langs=["en" if i % 3 else "fr" for i in range(2000)],
+                   sources=["small" if i % 20 == 0 else "big" for i in range(2000)])
+    targets = {"source": spark.createDataFrame([("small", 1.0), ("big", 1.0)], "source string, target double"),
+               "lang": spark.createDataFrame([("en", 1.0), ("fr", 1.0)], "lang string, target double")}
+    rows = mixing.mix(docs, targets=targets).collect()
+    expected = sum(r["tokens"] * r["probability"] for r in rows)
+    for column, value in (("source", "small"), ("lang", "fr")):
+        assert sum(r["tokens"] * r["probability"] for r in rows if r[column] == value) / expected == pytest.approx(0.5, abs=0.01)
+    kept = sum(r["tokens"] for r in rows if r["kept"])
+    assert sum(r["tokens"] for r in rows if r["kept"] and r["source"] == "small") / kept == pytest.approx(0.5, abs=0.12)
+    assert expected > 0.05 * sum(r["tokens"] for r in rows)
