@@ -9,6 +9,7 @@ place by its rank among the documents of its length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -29,6 +30,8 @@ SHARES = 64
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 300_000
 RANKS = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with its added tokens, which stand for themselves wherever a text holds them.
+VOCABULARY = "byte_bpe_50k.json"
 #: How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,11 +46,13 @@ class TokenBytes:
     def __init__(self, tokenizer_dir: str):
         with open(os.path.join(tokenizer_dir, RANKS), "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(tokenizer_dir, VOCABULARY), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
         self.known: dict[str, bytes | None] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         first, *words = text.split(" ")

@@ -35,6 +35,16 @@ def test_packed_pieces_give_back_every_document(docs_of):
     assert len(sequences) <= 1.05 * sum(documents.values()) / 1024 + 1
 
 
+def test_added_tokens_inside_texts_keep_their_ids():
+    # made up: texts that hold the end mark of the vocabulary
+    mark = "<|endoftext|>"
+    texts = [f"end.{mark}Next", mark, f"a {mark} b", f"a  {mark}\n b {mark}{mark} ", f"<|endoftext| >{mark[:-1]}", f"\n{mark} \n c"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.TokenBytes(os.environ["TOKENIZER_DIR"])
+    for text in texts:
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_places_every_length_within_the_capacity():
     draw = random.Random(2)
     for _ in range(60):
