@@ -3,7 +3,7 @@
 Each document is measured once. Two fixed base rules reject texts that are short or mostly
 repetition. The other limits are learned: a quantile sketch per language and source describes
 what is usual there, and a document is rejected when it lies far outside. Sketches merge, so
-small sources borrow the thresholds of their language, and new data only adds sketches.
+small sources lean on the thresholds of their language, and new data only adds sketches.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ SPACE = r"[ \t\n\x0B\f\r]+"
 SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-#: A source needs this many documents for thresholds of its own.
-MIN_GROUP = 200
-#: How many interquartile ranges above the median a share may lie.
+#: With this many documents a source's limits count as much as those of its language, with more they count more.
+EVEN_GROUP = 200
+#: How many spreads above the median a share may lie. The spread is twice the distance from the
+#: lower quartile to the median: junk has high shares, and up to half of a source may be junk.
 REACH = 6.0
 #: The measures with learned limits, and the least spread that counts, so that a group in which
 #: nearly all documents have none of something does not reject the first that has a little.
@@ -80,10 +81,13 @@ def _limits(measured: DataFrame) -> DataFrame:
     by_lang = sketched.groupBy(F.col("lang").alias("of")).agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in LEAST_SPREAD))
     joined = sketched.join(by_lang, F.col("lang").eqNullSafe(F.col("of")))
 
+    def usual(sketch: str, spread: float) -> Column:
+        quartiles = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.5)))
+        return let(quartiles, lambda q: q[1] + REACH * F.greatest(2 * (q[1] - q[0]), F.lit(spread)))
+
     def limit(name: str, spread: float) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        quartiles = F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, (0.25, 0.5, 0.75))))
-        return let(quartiles, lambda q: q[1] + REACH * F.greatest(q[2] - q[0], F.lit(spread))).alias(f"max_{name}")
+        own = F.col("n") / (F.col("n") + EVEN_GROUP)
+        return (own * usual(name, spread) + (1 - own) * usual(f"all_{name}", spread)).alias(f"max_{name}")
 
     return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
                          *(limit(m, s) for m, s in LEAST_SPREAD.items()))

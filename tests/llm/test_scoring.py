@@ -88,6 +88,14 @@ def test_rules_reject_what_is_unusual_for_its_source(docs_of):
     assert kept == {i + 1: i < 60 for i in range(64)}
 
 
+def test_rules_hold_in_a_source_with_much_junk(docs_of):
+    # made up: two fifths of one source are littered with symbols
+    texts = [re.sub(" ", " %%%% ", prose(i)) if i % 5 < 2 and i < 250 else prose(i) for i in range(300)]
+    docs = docs_of(texts, sources=["littered" if i < 250 else "clean" for i in range(300)])
+    kept = {r["doc_id"]: r["kept"] for r in rules.judge(docs).collect()}
+    assert kept == {i + 1: i % 5 >= 2 or i >= 250 for i in range(300)}
+
+
 def test_raked_weights_meet_all_targets(spark):
     rows = [(s, lang, 10 * (i + 1) * (j + 2)) for i, s in enumerate(["a", "b", None]) for j, lang in enumerate(["x", "y"])]
     cells = spark.createDataFrame(rows, "source string, lang string, tokens long")
