@@ -21,7 +21,8 @@ from encore.llm.storage import store
 from encore.llm.tiles import Meeting, deal, hold_meetings
 
 #: Characters in a shingle. A line is padded at its end, so lines of any length have shingles.
-SHINGLE = 8
+#: With 4, one changed character is forgiven in lines from 36 characters on.
+SHINGLE = 4
 SIMILARITY = 0.8
 #: 8 bands of 4 minima miss 1.5 % of pairs at a similarity of exactly 0.8 and 0.01 % at 0.9.
 BANDS, ROWS = 8, 4

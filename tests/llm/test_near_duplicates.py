@@ -77,6 +77,14 @@ def test_only_the_first_of_similar_lines_stays(docs_of):
         1: texts[0], 2: "\n" + long[2], 3: long[3], 4: None, 5: "", 6: "", 7: ""}
 
 
+def test_one_changed_character_in_short_lines(docs_of):
+    made = [prose(i, 30).replace("\n", " ")[:40 + i] for i in range(31)]
+    changed = [line[:20] + "#" + line[21:] for line in made]
+    result = lines.drop_repeated_lines(docs_of(["\n".join(made), "\n".join(changed)]))
+    first, second = (r["text"] for r in result.orderBy("doc_id").collect())
+    assert first == "\n".join(made) and second == ""
+
+
 def test_similar_lines_of_a_large_group_are_all_joined(docs_of):
     """More near copies than a tile holds, each a little further from the first."""
     line = prose(1, 60).replace("\n", " ")
