@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import embeddings, language, lines, mixing, packing, quality, rules, simhash, toxicity
+from encore.llm import (
+    alignment, copies, embeddings, language, lines, mixing, packing, quality, rules, simhash, toxicity, whitening,
+)
+from encore.llm.storage import store
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -78,3 +81,38 @@ def mixture(spark: SparkSession, root: str) -> DataFrame:
 def documents_by_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its measures and the verdict of the quality rules."""
     return rules.judge(_read(spark, root, "documents"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays for its text."""
+    found = copies.group_copies(_read(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", F.col("copies").alias("group_size"), "kept",
+                        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The leading whitened components of every embedding, on a grid of 1,024 steps to the unit.
+
+    Components on the grid are whole numbers, so ``deviation`` (the squared distance from the mean, times
+    the squared number of vectors) is exact; it is null where a long cannot hold it. Vectors with
+    components beyond 2 ** 40 are left out, like those that are not finite.
+    """
+    near = F.forall("embedding", lambda c: F.abs(c) < 2.0 ** 40)
+    vectors = whitening.of_common_length(_read(spark, root, "embeddings").select("vec_id", "embedding")).where(near)
+    grid = store(vectors.select("vec_id", F.transform(
+        "embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000).cast("array<long>").alias("x")), "grid")
+    model = whitening.fit(grid, "x")
+    whitened = store(whitening.whiten(grid, model, "x"), "whitened")
+    squares = F.transform(F.zip_with("x", F.lit(model.sums).cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s)),
+                          lambda d: F.try_multiply(d, d))
+    shares = F.lit((model.values / (model.variance or 1.0)).tolist()).cast("array<double>")
+    return whitened.select(
+        "vec_id", F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation"),
+        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(whitening.identity_error(whitened)).alias("identity_error"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with how its tokens in two vocabularies line up."""
+    return alignment.align(_read(spark, root, "documents"), os.environ["TOKENIZER_DIR"]).withColumnRenamed("id", "doc_id")
