@@ -17,6 +17,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,9 +37,9 @@ from encore.llm.tiles import Meeting, hold_meetings
 
 PIECES = "piece_bpe_32k.model"
 #: Characters in a block of documents; a longer document is a block of its own.
-BLOCK_CHARS = 1 << 24
-#: Rows of (document, pair) counted at a time.
-COUNTED = 1 << 22
+BLOCK_CHARS = 1 << 23
+#: What is known of a document before the counts of the whole corpus are.
+KNOWN = ("id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
 CUT = re.compile(r"(?<=\S)(?= )")
 SPACE = "▁"
 
@@ -53,7 +54,7 @@ class Csr(NamedTuple):
     @classmethod
     def build(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int) -> Csr:
         """From entries in any order; entries in the same place are added up."""
-        order = np.lexsort((columns, rows))
+        order = np.argsort(rows * (int(columns.max(initial=0)) + 1) + columns, kind="stable")
         rows, columns, values = rows[order], columns[order], values[order]
         first = np.ones(len(rows), bool)
         first[1:] = (rows[1:] != rows[:-1]) | (columns[1:] != columns[:-1])
@@ -110,23 +111,42 @@ class Vocabularies:
         self.a = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, PIECES))
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_a = {rank: token for token, rank in ranks.items()}
+        self.bytes_a = sorted(ranks, key=ranks.get)
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
                         for i, piece in enumerate(pieces)]
         self.space = self.b.piece_to_id(SPACE)
 
-    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        """Ids of pieces that start with a space, in both vocabularies, and whether both spell the piece."""
+    def encode(self, pieces: list[str]) -> tuple[Tokens, Tokens]:
+        """Tokens of pieces that start with a space; none for pieces that either vocabulary does not spell."""
         a = [self.a.encode_ordinary(piece) for piece in pieces]
         # this tokenizer puts a space before every text that is not empty
         b = [ids or [self.space] for ids in self.b.encode([piece[1:] for piece in pieces], num_threads=1)]
-        same = [b"".join(map(self.bytes_a.__getitem__, x)) == (raw := piece.encode()) == b"".join(map(self.bytes_b.__getitem__, y))
-                for piece, x, y in zip(pieces, a, b, strict=True)]
-        return a, b, np.array(same, bool)
+        if not _spelled(a, self.bytes_a) == "".join(pieces).encode() == _spelled(b, self.bytes_b):
+            for i, piece in enumerate(pieces):
+                if not _spelled(a[i:i + 1], self.bytes_a) == piece.encode() == _spelled(b[i:i + 1], self.bytes_b):
+                    a[i], b[i] = [], []
+        return _tokens(a, self.bytes_a), _tokens(b, self.bytes_b)
+
+
+class Tokens(NamedTuple):
+    """The tokens of many pieces in a row: ids, numbers of bytes, and how many each piece has."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    in_piece: np.ndarray
+
+
+def _spelled(ids: list[list[int]], vocabulary: list[bytes]) -> bytes:
+    return b"".join([vocabulary[i] for i in chain.from_iterable(ids)])
+
+
+def _tokens(ids: list[list[int]], vocabulary: list[bytes]) -> Tokens:
+    flat = np.fromiter(chain.from_iterable(ids), np.int64)
+    return Tokens(flat, np.fromiter(map(len, vocabulary), np.int64)[flat], np.fromiter(map(len, ids), np.int64, len(ids)))
 
 
 class Aligned(NamedTuple):
-    """Distinct pieces of text: their numbers of tokens, groups and links, and the id pairs they link."""
+    """Distinct pieces of text: their numbers of tokens and groups, the groups in writing, and the id pairs they link."""
 
     n_a: np.ndarray
     n_b: np.ndarray
@@ -134,7 +154,6 @@ class Aligned(NamedTuple):
     spelled: list[str]
     links: Csr
     pairs: np.ndarray
-    same: np.ndarray
 
 
 def align_pieces(pieces: list[str], vocabularies: Vocabularies) -> Aligned:
@@ -142,67 +161,55 @@ def align_pieces(pieces: list[str], vocabularies: Vocabularies) -> Aligned:
 
     A pair is ``(id a << 32) + id b``. Pieces that a vocabulary does not spell out have no tokens.
     """
-    a, b, same = vocabularies.encode(pieces)
-    a, b = ([ids if good else [] for ids, good in zip(side, same, strict=True)] for side in (a, b))
-    n_a, n_b = (np.array([len(ids) for ids in side], np.int64) for side in (a, b))
-    ids_a, ids_b = (np.array([i for ids in side for i in ids], np.int64) for side in (a, b))
-    overlap = overlaps(np.array([len(vocabularies.bytes_a[i]) for i in ids_a.tolist()], np.int64),
-                       np.array([len(vocabularies.bytes_b[i]) for i in ids_b.tolist()], np.int64))
-    group_a, first_b = groups(overlap)
-    group_b = np.searchsorted(first_b, np.arange(len(ids_b)), "right") - 1
+    a, b = vocabularies.encode(pieces)
+    group_a, first_b = groups(overlaps(a.sizes, b.sizes))
     n_groups = len(first_b)
+    group_b = np.repeat(np.arange(n_groups), np.diff(np.append(first_b, len(b.ids))))
     first_a = np.searchsorted(group_a, np.arange(n_groups))
-    piece_of = np.repeat(np.arange(len(pieces)), n_a)[first_a]
+    piece_of = np.repeat(np.arange(len(pieces)), a.in_piece)[first_a]
 
     # ids that a group repeats are counted, so a long run of the same tokens stays small
-    in_a = Csr.build(group_a, ids_a, np.ones(len(ids_a), np.int64), n_groups)
-    in_b = Csr.build(group_b, ids_b, np.ones(len(ids_b), np.int64), n_groups)
+    in_a = Csr.build(group_a, a.ids, np.ones(len(a.ids), np.int64), n_groups)
+    in_b = Csr.build(group_b, b.ids, np.ones(len(b.ids), np.int64), n_groups)
     # a row for each id that a group has on side a, times the ids that the group has on side b
     shared = Csr(np.arange(len(in_a.columns) + 1), in_a.rows(), in_a.values).times(in_b)
     row = shared.rows()
     pairs, number = np.unique((in_a.columns[row] << 32) + shared.columns, return_inverse=True)
     links = Csr.build(piece_of[in_a.rows()[row]], number, shared.values, len(pieces))
 
-    sides = [np.split(ids, first[1:]) for ids, first in ((ids_a, first_a), (ids_b, first_b))]
-    texts = [f"{','.join(map(str, x.tolist()))}|{','.join(map(str, y.tolist()))}" for x, y in zip(*sides, strict=True)] if n_groups else []
-    bounds = np.searchsorted(piece_of, np.arange(len(pieces) + 1)).tolist()
-    spelled = [";".join(texts[x:y]) for x, y in zip(bounds, bounds[1:], strict=False)]
-    return Aligned(n_a, n_b, np.diff(bounds), spelled, links, pairs, same)
+    sides = [_joined(tokens.ids, first) for tokens, first in ((a, first_a), (b, first_b))]
+    texts = list(map("|".join, zip(*sides, strict=True)))
+    bounds = np.searchsorted(piece_of, np.arange(len(pieces) + 1))
+    spelled = [";".join(texts[x:y]) for x, y in pairwise(bounds.tolist())]
+    return Aligned(a.in_piece, b.in_piece, np.diff(bounds), spelled, links, pairs)
 
 
-def _documents_with(aligned: Aligned, doc: np.ndarray, piece: np.ndarray) -> np.ndarray:
-    """In how many documents each pair is linked, for distinct (document, piece) rows in the order of documents."""
-    counts = np.zeros(len(aligned.pairs), np.int64)
-    width = np.diff(aligned.links.starts)[piece]
-    cuts = np.searchsorted(np.cumsum(width), np.arange(COUNTED, width.sum() + 1, COUNTED))
-    cuts = np.unique(np.searchsorted(doc, doc[cuts[cuts < len(doc)]]))  # never inside a document
-    for rows in np.split(np.arange(len(doc)), cuts):
-        which, at = spread(aligned.links.starts[piece[rows]], width[rows])
-        seen = np.unique(doc[rows][which] * len(counts) + aligned.links.columns[at])
-        counts += np.bincount(seen % max(len(counts), 1), minlength=len(counts))
-    return counts
+def _joined(ids: np.ndarray, first: np.ndarray) -> list[str]:
+    """The ids of each group in writing."""
+    texts = list(map(str, ids.tolist()))
+    return [texts[x] if y - x == 1 else ",".join(texts[x:y]) for x, y in pairwise([*first.tolist(), len(texts)])]
 
 
 def _align_block(block: int, ids: pa.Array, texts: list[str], vocabularies: Vocabularies) -> Iterator[dict]:
-    """The rows of one block: its documents, its table of links between pieces and pairs, and its pairs."""
+    """The rows of one block: first its documents, then its pairs."""
     numbers: dict[str, int] = {}
-    pieces = [np.array([numbers.setdefault(piece, len(numbers)) for piece in CUT.split(" " + text)] if text else [], np.int32)
-              for text in texts]
+    pieces = [[numbers.setdefault(piece, len(numbers)) for piece in CUT.split(" " + text)] if text else [] for text in texts]
     aligned = align_pieces(list(numbers), vocabularies)
-    pieces = [own if aligned.same[own].all() else own[:0] for own in pieces]
-    doc, piece = np.repeat(np.arange(len(texts)), [len(own) for own in pieces]), np.concatenate(pieces)
-    n_links = row_sums(aligned.links.starts, aligned.links.values)
-    ends = np.searchsorted(doc, np.arange(len(texts) + 1))
+    unspelled = set(np.flatnonzero(aligned.n_a == 0).tolist())
+    if unspelled:
+        pieces = [own if unspelled.isdisjoint(own) else [] for own in pieces]
+    piece = np.fromiter(chain.from_iterable(pieces), np.int64)
+    starts = np.append(0, np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces))))
+    links = Csr(starts, piece, np.ones(len(piece), np.int64)).times(aligned.links)
+    spelled = aligned.spelled
     yield {"block": [block] * len(texts), "id": ids,
-           **{name: row_sums(ends, n[piece]) for name, n in (
-               ("n_a", aligned.n_a), ("n_b", aligned.n_b), ("n_groups", aligned.n_groups), ("n_links", n_links))},
-           "groups_sha256": [hashlib.sha256(";".join([aligned.spelled[i] for i in own.tolist()]).encode()).hexdigest()
-                             if len(own) else "" for own in pieces],
-           "pieces": [own.tobytes() for own in pieces]}
-    yield {"block": [block], "links": [[part.astype(np.int64).tobytes() for part in aligned.links]]}
-    counts = _documents_with(aligned, *np.divmod(np.unique(doc * len(numbers) + piece), max(len(numbers), 1)))
-    yield {"block": [block] * len(counts), "number": np.arange(len(counts)), "a": aligned.pairs >> 32,
-           "b": aligned.pairs & 0xFFFFFFFF, "docs": counts}
+           **{name: row_sums(starts, n[piece]) for name, n in (("n_a", aligned.n_a), ("n_b", aligned.n_b), ("n_groups", aligned.n_groups))},
+           "n_links": row_sums(links.starts, links.values),
+           "groups_sha256": [hashlib.sha256(";".join([spelled[i] for i in own]).encode()).hexdigest() if own else "" for own in pieces],
+           **{name: [part[x:y].tobytes() for x, y in pairwise(links.starts.tolist())]
+              for name, part in (("pairs", links.columns.astype(np.int32)), ("times", links.values.astype(np.int32)))}}
+    yield {"block": [block] * len(aligned.pairs), "number": np.arange(len(aligned.pairs)), "a": aligned.pairs >> 32,
+           "b": aligned.pairs & 0xFFFFFFFF, "docs": np.bincount(links.columns, minlength=len(aligned.pairs))}
 
 
 def row_sums(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -211,13 +218,13 @@ def row_sums(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def align_blocks(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All documents aligned within their blocks. Each block has rows of three kinds.
+    """All documents aligned within their blocks, and the id pairs of each block.
 
-    Documents have a digest of their groups and their ``pieces``; one row has ``links``; and there is one row for
-    each pair of ids (``a``, ``b``), with the number of ``docs`` that link it.
+    A document has a digest of its groups, and the numbers of the ``pairs`` it links and how many ``times``. The
+    other rows say what pair (``a``, ``b``) a ``number`` stands for in the block, and how many ``docs`` link it.
     """
     schema = (f"block long, id {docs.schema[id_col].dataType.simpleString()}, n_a long, n_b long, n_groups long, n_links long, "
-              "groups_sha256 string, pieces binary, links array<binary>, number int, a int, b int, docs long")
+              "groups_sha256 string, pairs binary, times binary, number int, a int, b int, docs long")
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,36 +244,29 @@ def align_blocks(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", te
 
 def linked_ids(aligned: DataFrame) -> DataFrame:
     """For each id pair of aligned blocks the number of documents that link it, and whether that is the most for ``a``."""
-    counts = aligned.where("number is not null").groupBy("a", "b").agg(F.sum("docs").alias("count"))
+    counts = aligned.where("docs is not null").groupBy("a", "b").agg(F.sum("docs").alias("count"))
     most = counts.groupBy("a").agg(F.max("count").alias("most"))
     return counts.join(most, "a").select("a", "b", "count", (F.col("count") == F.col("most")).alias("best"))
 
 
 class _Block(Meeting):
-    """Adds up the counts of a block's links for its documents."""
+    """Adds up the corpus-wide counts of a block's pairs for its documents."""
 
     def __init__(self):
-        self.links, self.rated, self.sums = None, [], None
+        self.rated, self.by_number = [], None
 
     def reside(self, rows: dict) -> Iterator[dict]:
-        for parts in filter(None, rows["links"]):
-            self.links = Csr(*(np.frombuffer(part, np.int64) for part in parts))
-        self.rated.append([rows[name] for name in ("number", "count", "best")])
+        self.rated.append([rows[name] for name in ("number", "best", "count")])
         return iter(())
 
-    def _by_piece(self) -> list[np.ndarray]:
-        number, count, best = (np.concatenate(column) for column in zip(*self.rated, strict=True))
-        order = np.argsort(number)[np.count_nonzero(number < 0):]
-        links = self.links
-        return [row_sums(links.starts, links.values * rated[order].astype(np.int64)[links.columns]) for rated in (best, count)]
-
     def visit(self, rows: dict) -> Iterator[dict]:
-        self.sums = self.sums or self._by_piece()
-        pieces = [np.frombuffer(own, np.int32) for own in rows["pieces"]]
-        ends, piece = np.append(0, np.cumsum([len(own) for own in pieces])), np.concatenate(pieces)
-        best, count = (row_sums(ends, total[piece]) for total in self.sums)
-        yield {**{name: rows[name] for name in ("id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")},
-               "n_best": best, "count_sum": count}
+        if self.by_number is None:
+            number, *rated = (np.concatenate(column) for column in zip(*self.rated, [[], [], []], strict=False))
+            self.by_number = [values[np.argsort(number)].astype(np.int64) for values in rated]
+        pairs, times = (np.frombuffer(b"".join(rows[name]), np.int32) for name in ("pairs", "times"))
+        starts = np.append(0, np.cumsum([len(own) // 4 for own in rows["pairs"]]))
+        best, count = (row_sums(starts, values[pairs] * times) for values in self.by_number)
+        yield {**{name: rows[name] for name in KNOWN}, "n_best": best, "count_sum": count}
 
 
 def align(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -281,15 +281,13 @@ def align(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col:
     aligned = store(align_blocks(docs, tokenizer_dir, id_col, text_col), "aligned")
     ids = store(linked_ids(aligned), "linked-ids")
     kind = aligned.schema["id"].dataType.simpleString()
-    of_document = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pieces"]
-    nothing = [F.lit(None).cast(aligned.schema[name].dataType).alias(name) if name in ("id", "groups_sha256", "pieces")
-               else F.lit(0).cast("long").alias(name) for name in of_document]
-    no_pair = [F.lit(-1).alias("number"), F.lit(0).cast("long").alias("count"), F.lit(False).alias("best")]
-    tile, no_links = F.lit(0).alias("tile"), F.lit(None).cast("array<binary>").alias("links")
-    pairs = aligned.where("number is not null").select("block", "number", "a", "b").join(ids, ["a", "b"])
-    rows = (aligned.where("pieces is not null").select("block", tile, F.lit(True).alias("visitor"), *of_document, no_links, *no_pair)
-            .unionAll(aligned.where("links is not null").select("block", tile, F.lit(False), *nothing, "links", *no_pair))
-            .unionAll(pairs.select("block", tile, F.lit(False), *nothing, no_links, "number", "count", "best")))
-    return hold_meetings(
-        rows, ["block"], _Block, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string",
-        texts=("id", "groups_sha256", "pieces", "links"))
+    pairs = aligned.where("docs is not null").select("block", "number", "a", "b").join(ids, ["a", "b"])
+    of_document = [*KNOWN, "pairs", "times"]
+    texts = ("id", "groups_sha256", "pairs", "times")
+    nothing = [F.lit(None if name in texts else 0).cast(aligned.schema[name].dataType).alias(name) for name in of_document]
+    rows = aligned.where("pairs is not null").select(
+        "block", F.lit(0).alias("tile"), F.lit(True).alias("visitor"), *of_document,
+        F.lit(0).alias("number"), F.lit(0).cast("long").alias("count"), F.lit(False).alias("best")).unionAll(
+        pairs.select("block", F.lit(0), F.lit(False), *nothing, "number", "count", "best"))
+    return hold_meetings(rows, ["block"], _Block, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, "
+                         "n_best long, count_sum long, groups_sha256 string", texts=texts)

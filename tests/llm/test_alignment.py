@@ -64,7 +64,6 @@ TEXTS = [*(prose(i, 40) for i in range(12)), prose(1, 40), "naïve  café — 
 @pytest.mark.parametrize("block_chars", [1 << 24, 500])
 def test_matches_a_plain_loop(docs_of, plain_groups, monkeypatch, block_chars):
     monkeypatch.setattr(alignment, "BLOCK_CHARS", block_chars)
-    monkeypatch.setattr(alignment, "COUNTED", 50)
     grouped = {i: plain_groups(t) for i, t in enumerate(TEXTS, 1)}
     links = {i: Counter((x, y) for a, b in g for x in a for y in b) for i, g in grouped.items()}
     docs_with = Counter(pair for own in links.values() for pair in own)
