@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -37,7 +38,7 @@ from encore.llm.tiles import Meeting, hold_meetings
 
 PIECES = "piece_bpe_32k.model"
 #: Characters in a block of documents; a longer document is a block of its own.
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 22
 #: What is known of a document before the counts of the whole corpus are.
 KNOWN = ("id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
 CUT = re.compile(r"(?<=\S)(?= )")
@@ -230,9 +231,9 @@ def align_blocks(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies, block = Vocabularies(tokenizer_dir), TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for start, stop in blocks([len(text) for text in texts], BLOCK_CHARS):
-                for rows in _align_block(block, batch.column(0)[start:stop], texts[start:stop], vocabularies):
+            ids, texts = batch.column(0), batch.column(1).fill_null("")
+            for start, stop in blocks(pc.utf8_length(texts).to_pylist(), BLOCK_CHARS):
+                for rows in _align_block(block, ids[start:stop], texts[start:stop].to_pylist(), vocabularies):
                     n = len(rows["block"])
                     yield pa.RecordBatch.from_arrays(
                         [column if isinstance(column := rows.get(f.name), pa.Array) else

@@ -4,6 +4,9 @@ Lines that say the same but for a few characters are found by MinHash over chara
 checked by their exact Jaccard similarity and joined into components; of each component only the
 line that comes first in the corpus stays. Exact copies are folded together by hash before
 anything else, so a line that every page repeats costs as much as a rare one.
+
+Lines of one bucket are first compared by their signatures. Only lines that are likely to have a
+near copy are fetched, each once, and compared in full with those they may belong to.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.binding import let
 from encore.llm.components import connected_components
-from encore.llm.storage import store
+from encore.llm.storage import Stored, store
 from encore.llm.tiles import Meeting, deal, hold_meetings
 
 #: Characters in a shingle. A line is padded at its end, so lines of any length have shingles.
@@ -26,6 +29,9 @@ SHINGLE = 4
 SIMILARITY = 0.8
 #: 8 bands of 4 minima miss 1.5 % of pairs at a similarity of exactly 0.8 and 0.01 % at 0.9.
 BANDS, ROWS = 8, 4
+#: Equal minima, of 32, from which a pair is compared in full. Of the pairs at a similarity of exactly 0.8
+#: that share a bucket, 0.3 % have fewer.
+LIKELY = 20
 TILE_ROWS = 256
 #: Characters hashed at a time, which bounds the memory for long lines and large batches.
 BLOCK_CHARS = 1 << 17
@@ -53,7 +59,8 @@ def _shingles(lines: list[str], size: int = SHINGLE) -> tuple[np.ndarray, np.nda
             done += width
         if done == size:
             break
-        hashed = hashed[:-width] * (_MIX + np.uint64(2 * width)) + hashed[width:]
+        # powers, as factors close to each other would give many windows the same hash
+        hashed = hashed[:-width] * np.uint64(pow(int(_MIX), 2 * width + 1, 1 << 64)) + hashed[width:]
         width *= 2
     ends = np.cumsum([len(line) for line in lines])
     padding = (ends + np.arange(len(lines)) * (size - 1))[:-1, None] + np.arange(size - 1)
@@ -71,16 +78,17 @@ def _factors(n: int) -> np.ndarray:
 
 
 def band_keys(lines: list[str], bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
-    """For each non-empty line one key per band; similar lines are likely to share one."""
+    """For each non-empty line one key per band; similar lines are likely to share one.
+
+    A key holds 16 bits of each of its minima, so all keys of a line together are its signature.
+    """
     hashed, begins = _shingles(lines)
     low = (hashed >> np.uint64(32)).astype(np.uint32)
-    keys, scratch = np.zeros((bands, len(lines)), np.uint64), np.empty_like(low)
+    minima, scratch = np.empty((len(lines), bands * rows), np.uint16), np.empty_like(low)
     for i, factor in enumerate(_factors(bands * rows)):
         np.multiply(low, factor, out=scratch)
-        smallest = np.minimum.reduceat(scratch, begins)
-        keys[i // rows] = (keys[i // rows] + smallest + np.uint64(i + 1)) * _MIX
-        keys[i // rows] ^= keys[i // rows] >> np.uint64(31)
-    return keys.view(np.int64)
+        minima[:, i] = np.minimum.reduceat(scratch, begins)
+    return minima.view(np.int64).T
 
 
 def blocks(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
@@ -111,8 +119,87 @@ def _with_keys(lines: DataFrame) -> DataFrame:
         run, "doc long, line_no int, x long, y int, " + ", ".join(f"{n} long" for n in names))
 
 
+def _likely(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which pairs of signatures agree in enough minima; the arrays are broadcast against each other."""
+    return (keys.view(np.uint16) == others.view(np.uint16)).sum(-1, dtype=np.uint8) >= LIKELY
+
+
+def _join_up(a: np.ndarray, b: np.ndarray) -> dict:
+    """The smallest node that links lead to, for every node on a link."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(at, 2)
+    label, before = np.arange(len(nodes)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        np.minimum.at(label, a, before[b])
+        np.minimum.at(label, b, before[a])
+        label = label[label]
+    return {"a": nodes, "b": nodes[label]}
+
+
+def _link_small_buckets(members: DataFrame) -> DataFrame:
+    """Likely pairs in buckets that fit into a tile, joined up: ``a`` and ``b``.
+
+    Many buckets are compared at a time: each row with the next, then with the one after that, and so on.
+    """
+    names = [f"band_{i}" for i in range(BANDS)]
+
+    def link(key: np.ndarray, node: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found, at, step = [], np.arange(len(key)), 0
+        while len(at):
+            step += 1
+            at = at[at + step < len(key)]
+            at = at[key[at] == key[at + step]]
+            for part in np.array_split(at, len(at) // BLOCK_CHARS + 1):
+                near = part[_likely(keys[part], keys[part + step])]
+                found.append((node[near], node[near + step]))
+        if sum(len(a) for a, _ in found):
+            yield pa.RecordBatch.from_pydict(_join_up(*map(np.concatenate, zip(*found, strict=True))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = [batch.column(0).to_numpy(), batch.column(1).to_numpy(), np.stack([batch.column(n).to_numpy() for n in names], 1)]
+            if rest:
+                rows = [np.concatenate(pair) for pair in zip(rest, rows, strict=True)]
+            whole = np.searchsorted(rows[0], rows[0][-1])  # the last bucket may go on in the next batch
+            yield from link(*(column[:whole] for column in rows))
+            rest = [column[whole:] for column in rows]
+        if rest:
+            yield from link(*rest)
+
+    return (members.select("key", "node", *names).repartition("key").sortWithinPartitions("key")
+            .mapInArrow(run, "a long, b long"))
+
+
+class _Bucket(Meeting):
+    """Joins likely pairs of one large bucket by their signatures."""
+
+    def __init__(self):
+        self.held = []
+
+    def _meet(self, rows: dict, stay: bool) -> Iterator[dict]:
+        keys = np.stack([rows[f"band_{i}"] for i in range(BANDS)], 1)
+        for start in range(0, len(keys), TILE_ROWS):
+            here = keys[start:start + TILE_ROWS], rows["node"][start:start + TILE_ROWS]
+            if stay:
+                self.held.append(here)
+            for others, nodes in self.held:
+                a, b = np.nonzero(_likely(here[0][:, None], others[None]))
+                if len(a):
+                    yield _join_up(here[1][a], nodes[b])
+
+    def reside(self, rows: dict) -> Iterator[dict]:
+        return self._meet(rows, True)
+
+    def visit(self, rows: dict) -> Iterator[dict]:
+        return self._meet(rows, False)
+
+
 class _Lines(Meeting):
-    """Joins similar lines of one bucket; lines already joined are not compared again."""
+    """Joins similar lines of one group; lines already joined are not compared again."""
 
     def __init__(self, similarity: float):
         self.similarity, self.nodes, self.sets, self.parent = similarity, [], [], {}
@@ -158,7 +245,7 @@ class _Lines(Meeting):
 def _split(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line that holds more than white space, with two hashes that tell it from any other."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    return lines.where(F.trim("line") != "").withColumns({"x": F.xxhash64("line"), "y": F.hash("line")})
+    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumns({"x": F.xxhash64("line"), "y": F.hash("line")})
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -172,26 +259,47 @@ def _texts(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> Da
         "asked", lambda a: F.struct(a["node"].alias("node"), F.get(lines, a["line_no"]).alias("line"))))))
 
 
+def _likely_groups(distinct: DataFrame) -> DataFrame:
+    """``node`` and ``group`` for the lines whose signatures are like those of others."""
+    bands = [f"band_{i}" for i in range(BANDS)]
+    keyed = distinct.select("node", F.explode(F.array_distinct(F.array(*bands))).alias("key"))
+    buckets = keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    shared = Stored(keyed.join(buckets, "key"), "buckets")
+    # lines that share several bands would meet several times: of buckets with equal members one is enough
+    chosen = (shared.df.groupBy("key", "n").agg(F.bit_xor(F.xxhash64("node")).alias("members"))
+              .groupBy("n", "members").agg(F.min("key").alias("key")))
+    members = Stored(shared.df.join(chosen.select("key"), "key").join(distinct.select("node", *bands), "node"), "candidates")
+    shared.drop()
+    small = F.col("n") <= TILE_ROWS
+    dealt = deal(members.df.where(~small), F.ceil(F.col("n") / TILE_ROWS), ["node"]).drop("n")
+    likely = Stored(_link_small_buckets(members.df.where(small)).unionAll(
+        hold_meetings(dealt, ["key"], _Bucket, "a long, b long")), "likely")
+    members.drop()
+    groups = connected_components(likely.df, "a", "b")
+    likely.drop()
+    return groups.unionAll(groups.select("component", "component").distinct()).toDF("node", "group")
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    similarity: float = SIMILARITY) -> DataFrame:
     """The lines to drop: ``doc`` and ``line_no`` of all but the first line of each component."""
-    lines = store(_with_keys(_split(docs, id_col, text_col)), "lines")
+    lines = _split(docs, id_col, text_col)
     bands = [f"band_{i}" for i in range(BANDS)]
     distinct = store(
-        lines.groupBy("x", "y").agg(F.min(_place("doc", "line_no")).alias("first"), *(F.max(b).alias(b) for b in bands))
+        _with_keys(lines).groupBy("x", "y").agg(F.min(_place("doc", "line_no")).alias("first"), *(F.max(b).alias(b) for b in bands))
         .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-    keyed = distinct.select("node", F.explode(F.array(*bands)).alias("key"))
-    # lines that share several bands would meet several times: of buckets with equal members one is enough
-    buckets = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
-               .where(F.col("n") > 1).groupBy("n", "members").agg(F.min("key").alias("key")))
-    members = store(keyed.join(buckets.select("key", "n"), "key").distinct(), "candidates")
+    groups = _likely_groups(distinct)
+    groups = Stored(groups.join(groups.groupBy("group").agg(F.count("*").alias("n")), "group"), "groups")
     line_no = F.pmod("first", F.lit(PLACES))
-    wanted = (members.select("node").distinct().join(distinct.withColumn("line_no", line_no), "node")
+    wanted = (groups.df.select("node").join(distinct.withColumn("line_no", line_no), "node")
               .select("node", ((F.col("first") - F.col("line_no")) / PLACES).cast("long").alias("doc"), F.col("line_no").cast("int")))
-    texts = _texts(docs, wanted, id_col, text_col)
-    dealt = deal(members.join(texts, "node"), F.ceil(F.col("n") / TILE_ROWS), ["node"]).drop("n")
-    links = hold_meetings(dealt, ["key"], lambda: _Lines(similarity), "a long, b long", texts=("line",))
-    components = connected_components(links, "a", "b")
+    texts = Stored(_texts(docs, wanted, id_col, text_col), "candidate-lines")
+    dealt = deal(groups.df.join(texts.df, "node"), F.ceil(F.col("n") / TILE_ROWS), ["node"]).drop("n")
+    links = Stored(hold_meetings(dealt, ["group"], lambda: _Lines(similarity), "a long, b long", texts=("line",)), "similar")
+    texts.drop()
+    groups.drop()
+    components = connected_components(links.df, "a", "b")
+    links.drop()
     grouped = distinct.join(components, "node", "left").select(
         "x", "y", "first", F.coalesce("component", "node").alias("component"))
     keepers = grouped.groupBy("component").agg(F.min("first").alias("kept"))

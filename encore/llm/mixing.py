@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.storage import store
+from encore.llm.storage import Stored, store
 
 #: Passes over all columns. The error left shrinks with each by a factor that depends on how
 #: closely the columns are tied to each other.
 ROUNDS = 20
+#: Passes in one query. A plan with all of them would take the driver more memory than the table itself.
+ROUNDS_AT_ONCE = 4
 #: Default targets are the natural shares raised to this power, which lifts small groups.
 FLATTEN = 0.85
 #: Size of the mixture aimed at, as a part of the largest for which every single value has enough
@@ -77,13 +79,19 @@ def rake(cells: DataFrame, columns: list[str], targets: dict[str, DataFrame] | N
     if fullness:
         size = F.min(F.array_min(F.array(*(f"size_{c}" for c in columns))))
         fitted = fitted.crossJoin(fitted.agg((size * fullness).alias("size")))
-    for i, column in enumerate(columns * rounds):
-        now = F.sum("weight").over(Window.partitionBy(column))
-        weight = F.when(now > 0, F.col("weight") * F.col(f"share_{column}") / now).otherwise(0.0)
-        if fullness and i < len(columns) * (rounds - 1):
-            weight = F.least(weight, F.col("tokens") / F.col("size"))
-        fitted = fitted.withColumn("weight", weight)
-    return fitted.select(*columns, "tokens", "weight")
+    written = Stored(fitted, "weights")
+    for start in range(0, rounds, ROUNDS_AT_ONCE):
+        fitted = written.df
+        for i in range(start, min(start + ROUNDS_AT_ONCE, rounds)):
+            for column in columns:
+                now = F.sum("weight").over(Window.partitionBy(column))
+                weight = F.when(now > 0, F.col("weight") * F.col(f"share_{column}") / now).otherwise(0.0)
+                if fullness and i < rounds - 1:
+                    weight = F.least(weight, F.col("tokens") / F.col("size"))
+                fitted = fitted.withColumn("weight", weight)
+        before, written = written, Stored(fitted, "weights")
+        before.drop()
+    return written.df.select(*columns, "tokens", "weight")
 
 
 def mix(docs: DataFrame, columns: tuple[str, ...] = ("source", "lang"), targets: dict[str, DataFrame] | None = None,

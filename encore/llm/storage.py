@@ -8,12 +8,17 @@ left when the process ends is deleted then, because the frames a job returns sti
 from __future__ import annotations
 
 import atexit
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JError, Py4JNetworkError
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.session import scratch_path
 
+#: Has Spark delete a query's shuffle files when the query ends. Nothing reads them once its table is written.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _kept: dict[str, SparkSession] = {}
 
 
@@ -24,7 +29,8 @@ class Stored:
         spark = df.sparkSession
         self.path = scratch_path(spark, name)
         _kept[self.path] = spark
-        df.write.parquet(self.path)
+        with _setting(spark, CLEAN_UP, "true"):
+            df.write.parquet(self.path)
         self.df = spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:
@@ -36,6 +42,20 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return Stored(df, name).df
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A setting of the session that holds for one block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _delete(path: str, spark: SparkSession) -> None:
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)

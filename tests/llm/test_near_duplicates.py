@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -85,6 +86,29 @@ def test_one_changed_character_in_short_lines(docs_of):
     assert first == "\n".join(made) and second == ""
 
 
+def test_lines_dropped_match_all_pairs(docs_of):
+    """At least 98 % of what a comparison of all lines drops, and nothing else."""
+    draw = random.Random(8)
+    texts = []
+    for i in range(250):
+        line = prose(i, 12).replace("\n", " ")
+        texts.append(line)
+        for _ in range(draw.randint(0, 4)):  # letters changed in some places, so similarities lie around the threshold
+            places = set(draw.sample(range(len(line)), min(len(line), draw.randint(1, 4))))
+            texts.append("".join("#" if j in places else c for j, c in enumerate(line)))
+    shingles = [{(t + "\0\0\0")[j:j + 4] for j in range(len(t))} for t in texts]
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2)
+             if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    plain = {i + 1 for i, first in components(list(range(len(texts))), links).items() if i != first}
+    dropped = {r["doc_id"] for r in lines.drop_repeated_lines(docs_of(texts)).where("text = ''").collect()}
+    assert len(plain) > 200 and dropped <= plain and len(dropped) >= 0.98 * len(plain)
+
+
+def test_lines_of_white_space_stay(docs_of):
+    texts = ["one line\r\n\r\n\t\r\nlast", "another\r\n\r\n\t\r\nend"]
+    assert [r["text"] for r in lines.drop_repeated_lines(docs_of(texts)).orderBy("doc_id").collect()] == texts
+
+
 def test_similar_lines_of_a_large_group_are_all_joined(docs_of):
     """More near copies than a tile holds, each a little further from the first."""
     line = prose(1, 60).replace("\n", " ")
