@@ -33,6 +33,8 @@ BANDS, ROWS = 8, 4
 #: that share a bucket, 0.3 % have fewer.
 LIKELY = 20
 TILE_ROWS = 256
+#: Signatures take little room, so that many of a bucket are compared in one task.
+BUCKET_ROWS = 4096
 #: Characters hashed at a time, which bounds the memory for long lines and large batches.
 BLOCK_CHARS = 1 << 17
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -270,8 +272,8 @@ def _likely_groups(distinct: DataFrame) -> DataFrame:
               .groupBy("n", "members").agg(F.min("key").alias("key")))
     members = Stored(shared.df.join(chosen.select("key"), "key").join(distinct.select("node", *bands), "node"), "candidates")
     shared.drop()
-    small = F.col("n") <= TILE_ROWS
-    dealt = deal(members.df.where(~small), F.ceil(F.col("n") / TILE_ROWS), ["node"]).drop("n")
+    small = F.col("n") <= BUCKET_ROWS
+    dealt = deal(members.df.where(~small), F.ceil(F.col("n") / BUCKET_ROWS), ["node"]).drop("n")
     likely = Stored(_link_small_buckets(members.df.where(small)).unionAll(
         hold_meetings(dealt, ["key"], _Bucket, "a long, b long")), "likely")
     members.drop()
