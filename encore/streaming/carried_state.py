@@ -1,29 +1,37 @@
 """Feedback streams that carry rows from one micro-batch to the next.
 
-After each micro-batch the rows still needed are stored as a snapshot named by its epoch. The next
-one starts from the snapshot before it, also after a restart, and a repeated micro-batch starts
-from the same snapshot again, so nothing is lost, doubled or moved.
+Active sessions are keyed state of the stream itself. An incomplete batch of events is stored as a
+snapshot named by its epoch. The next micro-batch starts from the snapshot before it, also after a
+restart, and a repeated one starts from the same snapshot again, so nothing is lost, doubled or moved.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from encore.functions.timefmt import utc_wall_clock
+from encore.functions.jsontext import accept_repeated_keys
 from encore.operators import feedback
 from encore.operators.ranking import numbered
 from encore.session import delete_path, materialize
 from encore.sources.tables import read_or_empty
 from encore.streaming.feedback_stream import BATCH_SIZE, PRODUCTION_SCHEMA, FeedbackPaths, start_stream
 
-TIME_OUT = "7 days"
-ACTIVE_SCHEMA = (
-    "session_id string, arrival_seq bigint, received_at timestamp, user_id bigint, prefix_track_ids array<bigint>, "
-    "playratios array<double>, session_len bigint, timestamp string, source string")
+TIME_OUT = timedelta(days=7)
+#: What the state holds of a session's latest event.
+HELD_SCHEMA = ("arrival_seq bigint, received_micros bigint, user_id bigint, prefix_track_ids array<bigint>, "
+               "playratios array<double>, session_len bigint, timestamp string, source string")
+HELD = [part.split(" ")[0] for part in HELD_SCHEMA.split(", ")]
+#: Keyed state with timers needs this state store.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 WAITING_SCHEMA = PRODUCTION_SCHEMA + ", received_at timestamp, landing_file string, position bigint"
 BATCH_SCHEMA = PRODUCTION_SCHEMA + ", landing_file string, batch bigint"
 
@@ -54,34 +62,65 @@ class Snapshots:
         return stored.join(F.broadcast(last), F.col("epoch") == F.col("last")).drop("epoch", "last")
 
 
-def track_active_sessions(events: DataFrame, state: str, checkpoint: str, time_out: str = TIME_OUT,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep the latest accepted event of every session that posted within ``time_out``.
+class _LatestEvent(StatefulProcessor):
+    """Holds the event that arrived last in a session, until it is older than the time-out."""
 
-    The clock is the latest ``received_at`` of any row read, rejected bodies included, and is
-    stored as a row without a session. Sessions behind it by more than the time-out leave the
-    state, so its size follows the sessions now active; each micro-batch rewrites them.
-    """
-    snapshots = Snapshots(state, ACTIVE_SCHEMA)
+    def __init__(self, time_out: timedelta):
+        self.milliseconds = time_out // timedelta(milliseconds=1)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        checked = feedback.check_events(batch).persist()
-        before = snapshots.before(batch.sparkSession, epoch)
-        accepted = feedback.normalize_feedback(feedback.accepted_events(checked), keep_received_at=True)
-        sessions = before.where(F.col("session_id").isNotNull()).unionByName(accepted.select(before.columns))
-        clock = (before.where(F.col("session_id").isNull()).select("received_at").unionAll(checked.select("received_at"))
-                 .agg(F.max("received_at").alias("received_at")))
-        active = (feedback.latest_session_event(sessions, before.columns)
-                  .crossJoin(F.broadcast(clock.select(F.col("received_at").alias("clock"))))
-                  .where(F.col("received_at") >= F.col("clock") - F.expr(f"INTERVAL {time_out}")).drop("clock"))
-        snapshots.save(active.unionByName(clock, allowMissingColumns=True), epoch)
-        checked.unpersist()
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle, self.held = handle, handle.getValueState("held", HELD_SCHEMA)
 
-    return start_stream(events, checkpoint, handle, trigger or {"processingTime": "10 seconds"})
+    def _expires_after(self, event: tuple) -> int:
+        return event[1] // 1000 + self.milliseconds
 
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        before = self.held.get() if self.held.exists() else None
+        latest = max((tuple(row[name] for name in HELD) for row in rows), key=lambda event: event[0])
+        if before is None:
+            self.handle.registerTimer(self._expires_after(latest) + 1)
+        if before is None or latest[0] > before[0]:
+            self.held.update(latest)
+        return iter(())
 
-def read_active_sessions(spark: SparkSession, state: str) -> DataFrame:
-    return Snapshots(state, ACTIVE_SCHEMA).newest(spark).where(F.col("session_id").isNotNull())
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        """A session has one timer, which is set anew if the session has posted since."""
+        expires = self._expires_after(self.held.get())
+        if expires < timerValues.getCurrentWatermarkInMs():
+            self.held.clear()
+        else:
+            self.handle.registerTimer(expires + 1)
+        return iter(())
+
+
+def track_active_sessions(events: DataFrame, checkpoint: str, time_out: timedelta = TIME_OUT,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Keep the latest accepted event of every session that posted within ``time_out``.
+
+    The events are Spark's own keyed state, stored with the ``checkpoint``. The clock is the latest ``received_at`` of any
+    row read, rejected bodies included. Sessions behind it by more than the time-out, to the millisecond, leave the state.
+    """
+    spark = events.sparkSession
+    accept_repeated_keys(spark)
+    # a copy of the time moves the clock: the events themselves carry no watermark, so none is turned away as late
+    clocked = events.withColumn("clock", F.col("received_at")).withWatermark("clock", "0 seconds")
+    accepted = feedback.normalize_feedback(feedback.accepted_events(feedback.check_events(clocked)), keep_received_at=True)
+    rows = accepted.select("session_id", "arrival_seq", F.unix_micros("received_at").alias("received_micros"), *HELD[2:])
+    states = rows.groupBy("session_id").transformWithState(_LatestEvent(time_out), "session_id string", "Update", "EventTime")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)  # the stream runs in a copy of the session, made when it starts
+    try:
+        return (states.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def read_active_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The sessions that the last finished micro-batch left in the state."""
+    held = spark.read.format("statestore").option("stateVarName", "held").load(checkpoint)
+    return held.select("key.session_id", "value.arrival_seq", F.timestamp_micros("value.received_micros").alias("received_at"),
+                       *[f"value.{name}" for name in HELD[2:]])
 
 
 def collect_full_batches(events: DataFrame, paths: FeedbackPaths, waiting: str, size: int = BATCH_SIZE,
