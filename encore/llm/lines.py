@@ -264,14 +264,9 @@ def _texts(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> Da
 def _likely_groups(distinct: DataFrame) -> DataFrame:
     """``node`` and ``group`` for the lines whose signatures are like those of others."""
     bands = [f"band_{i}" for i in range(BANDS)]
-    keyed = distinct.select("node", F.explode(F.array_distinct(F.array(*bands))).alias("key"))
+    keyed = distinct.select("node", F.explode(F.array(*bands)).alias("key"))
     buckets = keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    shared = Stored(keyed.join(buckets, "key"), "buckets")
-    # lines that share several bands would meet several times: of buckets with equal members one is enough
-    chosen = (shared.df.groupBy("key", "n").agg(F.bit_xor(F.xxhash64("node")).alias("members"))
-              .groupBy("n", "members").agg(F.min("key").alias("key")))
-    members = Stored(shared.df.join(chosen.select("key"), "key").join(distinct.select("node", *bands), "node"), "candidates")
-    shared.drop()
+    members = Stored(keyed.join(buckets, "key").join(distinct.select("node", *bands), "node"), "candidates")
     small = F.col("n") <= BUCKET_ROWS
     dealt = deal(members.df.where(~small), F.ceil(F.col("n") / BUCKET_ROWS), ["node"]).drop("n")
     likely = Stored(_link_small_buckets(members.df.where(small)).unionAll(

@@ -28,5 +28,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
         drawn.groupBy("label").agg(F.count("*").alias("sampled")), "label")
     chosen = drawn.join(sizes, "label").select(id_col, "label", (F.col("all") / F.col("sampled")).alias("stands_for"))
     # bounded by ``most`` for each label
-    return store(docs.where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), id_col)
+    return store(docs.where(F.col(text_col).isNotNull()).select(id_col, text_col).join(F.broadcast(chosen), id_col)
                  .select(F.col(text_col).alias("text"), "label", "stands_for"), "sample-texts")
