@@ -36,6 +36,18 @@ def strict_json(text: Column) -> Column:
     return let(F.try_variant_get(wrapped, "$", "array<variant>"), whole)
 
 
+def last_values(parsed: Column) -> Column:
+    """A map read from JSON text in which each key has only its last value, as when a key is repeated."""
+
+    def rebuilt(keys: Column) -> Column:
+        entries = F.map_entries(parsed)
+        values = F.transform(keys, lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"])
+        return F.map_from_arrays(keys, values)
+
+    keys = F.map_keys(parsed)
+    return F.when(F.size(keys) == F.size(F.array_distinct(keys)), parsed).otherwise(rebuilt(F.array_distinct(keys)))
+
+
 def is_json(text: Column) -> Column:
     return strict_json(text).isNotNull()
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from encore.functions.binding import let
+from encore.functions.jsontext import last_values
 
 RELATIONS_SCHEMA = (
     "struct<subjects: array<map<string,string>>, objects: array<map<string,string>>>"
@@ -99,4 +100,8 @@ def decoded_relations(text: Column) -> Column:
 
         return let(F.from_json(whole, _CHECKED_SCHEMA, _JSON_OPTIONS), from_struct)
 
-    return let(python_literal_to_json(text), from_text)
+    def once(r: Column) -> Column:
+        return F.struct(r["valid"].alias("valid"), F.transform(r["subjects"], last_values).alias("subjects"),
+                        F.transform(r["objects"], last_values).alias("objects"))
+
+    return let(let(python_literal_to_json(text), from_text), once)

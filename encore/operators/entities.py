@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.binding import let
-from encore.functions.jsontext import is_json, is_json_object
+from encore.functions.jsontext import is_json, is_json_object, last_values
 from encore.functions.numbers import INTEGER_PATTERN
 
 # Entity types fed by the ingest, in matching order: the first one contained in the
@@ -46,7 +46,7 @@ def _checked_line(text: Column) -> Column:
             return F.struct(reason.alias("reason"), f.alias("fields"), props.alias("props"))
 
         raw = F.get(f, 3)
-        props = F.when(is_json_object(raw), F.from_json(raw, "map<string,string>", _STRICT_JSON))
+        props = F.when(is_json_object(raw), let(F.from_json(raw, "map<string,string>", _STRICT_JSON), last_values))
         return let(props, with_props)
 
     return let(F.split(text, "\t", -1), with_fields)

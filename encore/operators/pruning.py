@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 
 from encore.operators.sessions import INTERACTION_COLUMNS
 from encore.operators.skew import hot_keys, split_join
-from encore.session import materialize
+from encore.session import keep, materialize
 
 
 def _filter_by_count(big: DataFrame, counts: DataFrame, key: str, k: int, total: int | None) -> DataFrame:
     """Rows of ``big`` whose ``key`` has ``count >= k`` in ``counts`` (key, count)."""
-    keep = counts.where(F.col("count") >= k).select(key)
-    hot = hot_keys(counts.where(F.col("count") >= k), key, "count", total)
-    return split_join(big, keep, key, "left_semi", hot)
+    enough = counts.where(F.col("count") >= k)
+    return split_join(big, enough.select(key), key, "left_semi", hot_keys(enough, key, "count", total))
 
 
 def min_item_support(inter: DataFrame, k: int = 5, total: int | None = None) -> DataFrame:
@@ -41,8 +40,8 @@ def _session_sizes(inter: DataFrame) -> DataFrame:
 
 def min_session_length(inter: DataFrame, k: int = 3) -> DataFrame:
     """Keep rows of sessions with at least ``k`` rows."""
-    keep = _session_sizes(inter).where(F.col("_rows") >= k).select("session_id")
-    return inter.join(keep, "session_id", "left_semi").select(*inter.columns)
+    long = _session_sizes(inter).where(F.col("_rows") >= k).select("session_id")
+    return inter.join(long, "session_id", "left_semi").select(*inter.columns)
 
 
 def _sessions_of_active_users(sessions: DataFrame, k: int) -> DataFrame:
@@ -53,22 +52,25 @@ def _sessions_of_active_users(sessions: DataFrame, k: int) -> DataFrame:
 def min_user_sessions(inter: DataFrame, k: int = 3) -> DataFrame:
     """Keep rows of users with at least ``k`` distinct sessions."""
     sessions = inter.select("session_id", "user_id").distinct()
-    keep = _sessions_of_active_users(sessions, k).select("session_id")
-    return inter.join(keep, "session_id", "left_semi").select(*inter.columns)
+    active = _sessions_of_active_users(sessions, k).select("session_id")
+    return inter.join(active, "session_id", "left_semi").select(*inter.columns)
 
 
 def prune_round(inter: DataFrame, item_support: int = 5, session_rows: int = 3,
                 user_sessions: int = 3, total: int | None = None) -> DataFrame:
-    """One round: item support, then session length, then distinct user sessions."""
-    by_item = min_item_support(inter, item_support, total)
-    long_sessions = _session_sizes(by_item).where(F.col("_rows") >= session_rows)
-    keep = _sessions_of_active_users(long_sessions, user_sessions).select("session_id")
-    return by_item.join(keep, "session_id", "left_semi").select(*inter.columns)
+    """One round: item support, then session length, then distinct user sessions; the result is stored.
 
-
-def _materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    saved = materialize(df)
-    return saved, saved.count()
+    ``inter`` is read once to count its tracks and twice to filter them: rows of popular tracks and
+    the rest. What several filters need is held while the round runs.
+    """
+    support = keep(inter.groupBy("track_id").count())
+    by_item = keep(_filter_by_count(inter, support, "track_id", item_support, total).select(*inter.columns))
+    long_sessions = keep(_session_sizes(by_item).where(F.col("_rows") >= session_rows))
+    active = _sessions_of_active_users(long_sessions, user_sessions).select("session_id")
+    left = materialize(by_item.join(active, "session_id", "left_semi").select(*inter.columns))
+    for held in (support, by_item, long_sessions):
+        held.unpersist()
+    return left
 
 
 def prune_interactions(inter: DataFrame, item_support: int = 5, session_rows: int = 3,
@@ -78,10 +80,12 @@ def prune_interactions(inter: DataFrame, item_support: int = 5, session_rows: in
     Returns the remaining rows and the number of rounds run. With ``max_rounds=None`` the loop
     runs to the fixed point: the largest subset meeting all three thresholds.
     """
-    current, size = _materialize(inter.select(*INTERACTION_COLUMNS))
+    current = materialize(inter.select(*INTERACTION_COLUMNS))
+    size = current.count()
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
-        nxt, nxt_size = _materialize(prune_round(current, item_support, session_rows, user_sessions, size))
+        nxt = prune_round(current, item_support, session_rows, user_sessions, size)
+        nxt_size = nxt.count()
         rounds += 1
         removed = size - nxt_size
         current, size = nxt, nxt_size

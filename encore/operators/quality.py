@@ -20,7 +20,6 @@ REPORT_COLUMNS = ["rule", "rejected", "pct", "total_rows", "accepted"]
 @dataclass(frozen=True)
 class Rule:
     name: str
-    description: str
     bad: Column
 
 
@@ -60,14 +59,6 @@ def rule_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
-def split_by_rules(df: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows unchanged, rejected rows with their failed rule names)."""
-    flagged = apply_rules(df, rules)
-    accepted = flagged.where(F.col("accepted")).drop("failed_rules", "accepted")
-    rejected = flagged.where(~F.col("accepted")).drop("accepted")
-    return accepted, rejected
-
-
 def _number(c: str) -> Column:
     return parse_double(F.col(c))
 
@@ -80,10 +71,10 @@ def _has(df: DataFrame, c: str) -> bool:
 
 def catalog_track_rules(df: DataFrame) -> list[Rule]:
     return [
-        Rule("track_id not null", "every catalog row has a track id", F.col("track_id").isNull()),
-        Rule("artist_name not null", "every track names its artist", F.col("artist_name").isNull()),
-        Rule("track_listens >= 0", "listen counts are not negative", _number("track_listens") < 0),
-        Rule("track_title not null", "every track has a title", F.col("track_title").isNull()),
+        Rule("track_id not null", F.col("track_id").isNull()),
+        Rule("artist_name not null", F.col("artist_name").isNull()),
+        Rule("track_listens >= 0", _number("track_listens") < 0),
+        Rule("track_title not null", F.col("track_title").isNull()),
     ]
 
 
@@ -99,38 +90,33 @@ def audio_feature_rules(df: DataFrame) -> list[Rule]:
     for c in unit:
         out_of_range = out_of_range | F.coalesce((F.col(c) < 0) | (F.col(c) > 1), F.lit(False))
     rules = [
-        Rule("no all-null rows", "a row has at least one feature", F.forall(values, lambda x: x.isNull())),
-        Rule("no all-zero feature vectors", "a row is not all zeros",
-             F.forall(values, lambda x: F.coalesce(x == 0, F.lit(False)))),
-        Rule("features in valid range", "features other than tempo lie in [0, 1]", out_of_range),
+        Rule("no all-null rows", F.forall(values, lambda x: x.isNull())),
+        Rule("no all-zero feature vectors", F.forall(values, lambda x: F.coalesce(x == 0, F.lit(False)))),
+        Rule("features in valid range", out_of_range),
     ]
     if _has(df, "tempo"):
-        rules.append(Rule("tempo in valid range", "scaled tempo lies in [0, 1]", (F.col("tempo") < 0) | (F.col("tempo") > 1)))
+        rules.append(Rule("tempo in valid range", (F.col("tempo") < 0) | (F.col("tempo") > 1)))
     return rules
 
 
 def log_track_rules(df: DataFrame) -> list[Rule]:
     return [
-        Rule("id not null", "every track has an id", F.col("id").isNull()),
-        Rule("name not null", "every track has a name", F.col("name").isNull() if _has(df, "name") else F.lit(False)),
-        Rule("playcount >= 0", "play counts are not negative",
-             _number("playcount") < 0 if _has(df, "playcount") else F.lit(False)),
+        Rule("id not null", F.col("id").isNull()),
+        Rule("name not null", F.col("name").isNull() if _has(df, "name") else F.lit(False)),
+        Rule("playcount >= 0", _number("playcount") < 0 if _has(df, "playcount") else F.lit(False)),
     ]
 
 
 def log_user_rules(df: DataFrame) -> list[Rule]:
     return [
-        Rule("id not null", "every user has an id", F.col("id").isNull()),
-        Rule("playcount > 0", "users have played something",
-             _number("playcount") <= 0 if _has(df, "playcount") else F.lit(False)),
+        Rule("id not null", F.col("id").isNull()),
+        Rule("playcount > 0", _number("playcount") <= 0 if _has(df, "playcount") else F.lit(False)),
     ]
 
 
 def playlist_rules(df: DataFrame) -> list[Rule]:
     return [
-        Rule("id not null", "every playlist has an id", F.col("id").isNull()),
-        Rule("numtracks > 0", "playlists hold tracks",
-             _number("numtracks") <= 0 if _has(df, "numtracks") else F.lit(False)),
-        Rule("relations not null", "playlists link owner and tracks",
-             F.col("relations").isNull() if _has(df, "relations") else F.lit(False)),
+        Rule("id not null", F.col("id").isNull()),
+        Rule("numtracks > 0", _number("numtracks") <= 0 if _has(df, "numtracks") else F.lit(False)),
+        Rule("relations not null", F.col("relations").isNull() if _has(df, "relations") else F.lit(False)),
     ]

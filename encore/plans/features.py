@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import features
@@ -52,11 +52,12 @@ def feature_version(day: datetime | None = None) -> str:
 def publish_feature_table(spark: SparkSession, table: DataFrame, names: list[str], normalization: str,
                           root: str, version: str, run_id: str | None = None) -> dict:
     """Write the keyed feature table as CSV with header under ``version``, then its manifest
-    (row count, feature names, normalization). The row count is taken from the written files."""
+    (row count, feature names, normalization). The rows are counted while they are written."""
     run_id = run_id or new_run_id()
-    paths = write_tables({"features": table}, root, version, run_id, fmt="csv")
-    rows = spark.read.option("header", "true").csv(paths["features"]).count()
-    doc = {"version": version, "run_id": run_id, "rows": rows, "features": names,
+    written = Observation()
+    counted = table.observe(written, F.count("*").alias("rows"))
+    paths = write_tables({"features": counted}, root, version, run_id, fmt="csv")
+    doc = {"version": version, "run_id": run_id, "rows": written.get["rows"], "features": names,
            "normalization": normalization, "paths": paths}
     write_manifest(spark, doc, root, version, run_id)
     return doc

@@ -66,7 +66,7 @@ def latest_session_event_at(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_prefix_at(spark: SparkSession, root: str) -> DataFrame:
     vocab = build_vocab_at(spark, root)
-    return encode_prefix(normalize_feedback_at(spark, root), item_vocab(vocab))
+    return encode_prefix(materialize(normalize_feedback_at(spark, root)), item_vocab(vocab))
 
 
 def production_profile_at(spark: SparkSession, root: str) -> DataFrame:
@@ -106,8 +106,9 @@ def drift_report_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monitor_window(production: DataFrame, batch_size: int = 100, batches: int = 10) -> DataFrame:
-    """The last ``batches`` full batches of ``batch_size`` production events in arrival order."""
-    return drift.last_full_batches(production, production.count(), batch_size, batches)
+    """The last ``batches`` full batches of ``batch_size`` production events in arrival order, stored for reuse."""
+    production = materialize(production)
+    return materialize(drift.last_full_batches(production, production.count(), batch_size, batches))
 
 
 def monitor_drift_at(spark: SparkSession, root: str) -> DataFrame:

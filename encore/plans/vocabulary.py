@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.vocab import item_vocab
@@ -19,7 +19,7 @@ from encore.session import new_run_id, scratch_path
 from encore.sources.manifests import resolve_vocab_version
 from encore.sources.tables import read_table
 
-LISTING_SCHEMA = "path string, modified timestamp, date string, run_id string"
+LISTING_SCHEMA = "path string, modified timestamp, date string, run_id string, version string, num_keys bigint"
 
 
 def publish_vocabulary(spark: SparkSession, items: DataFrame, version: str, serving_root: str,
@@ -32,9 +32,10 @@ def publish_vocabulary(spark: SparkSession, items: DataFrame, version: str, serv
     root = serving_root.rstrip("/")
     path = f"{root}/vocab/run={run_id}"
     table = items.select(F.lit(version).alias("version"), "track_id", F.col("item_idx").alias("idx"))
-    table.write.mode("errorifexists").parquet(path)
+    written = Observation()
+    table.observe(written, F.count("*").alias("rows")).write.mode("errorifexists").parquet(path)
     now = datetime.now(timezone.utc)
-    listed = spark.createDataFrame([(path, now, now.strftime("%Y%m%d"), run_id)], LISTING_SCHEMA)
+    listed = spark.createDataFrame([(path, now, now.strftime("%Y%m%d"), run_id, version, written.get["rows"])], LISTING_SCHEMA)
     listed.write.mode("append").parquet(f"{root}/vocab_versions")
     return spark.read.schema(table.schema).parquet(path)
 

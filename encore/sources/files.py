@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
-from urllib.parse import quote
+from datetime import datetime
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,18 +23,30 @@ def file_provenance(spark: SparkSession, landing: str, run_id: str) -> DataFrame
     size, modification time and ``run_id``.
 
     The listing reads no content. Executors then read each file from shared storage in blocks,
-    so a file may be larger than a task's memory. Spark's listing leaves out empty files."""
+    so a file may be larger than a task's memory. Spark lists empty files but gives them no row, so they are added."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
     listed = files.select("path", F.col("length").cast("bigint").alias("size_bytes"), F.col("modificationTime").alias("modified"))
-    hashed = listed.repartition(shuffle_partitions(spark)).mapInArrow(
+    # written as in the column above, which has one slash where a path names no host
+    names = spark.createDataFrame([(re.sub(r"^(\w+):///", r"\1:/", unquote(path)),) for path in files.inputFiles()], "path string")
+    empty = names.join(listed, "path", "left_anti").select(
+        "path", F.lit(0).cast("bigint").alias("size_bytes"), F.lit(None).cast("timestamp").alias("modified"))
+    hashed = listed.unionAll(empty).repartition(shuffle_partitions(spark)).mapInArrow(
         _with_digests, "path string, size_bytes bigint, modified timestamp, sha256 string")
     return hashed.select("path", "sha256", "size_bytes", "modified", F.lit(run_id).alias("run_id"))
 
 
 def _with_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests = [sha256_of(path) for path in batch.column("path").to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())], [*batch.schema.names, "sha256"])
+        paths = batch.column("path").to_pylist()
+        modified = [time or _modified(path) for time, path in zip(batch.column("modified").to_pylist(), paths, strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], pa.array(modified, batch.schema.field("modified").type), pa.array(map(sha256_of, paths), pa.string())],
+            [*batch.schema.names, "sha256"])
+
+
+def _modified(uri: str) -> datetime:
+    store, path = fs.FileSystem.from_uri(quote(uri, safe=":/"))
+    return store.get_file_info(path).mtime
 
 
 def sha256_of(uri: str, block: int = HASH_BLOCK) -> str:

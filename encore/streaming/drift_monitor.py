@@ -81,7 +81,7 @@ def monitor_drift_stream(spark: SparkSession, production_prefix: str, dataset_ro
         if batch.isEmpty():
             return
         production = read_production(spark, production_prefix)
-        window = drift.last_full_batches(production, production.count(), batch_size, batches)
+        window = materialize(drift.last_full_batches(production, production.count(), batch_size, batches))
         manifests = stored_manifests(spark, dataset_root)
         users = spark.read.parquet(newest_manifest(manifests)["paths"]["train_users"])
         run_drift_check(spark, window, read_baseline(manifests), users, history)
