@@ -27,11 +27,11 @@ from encore.llm.tiles import Meeting, deal, hold_meetings
 #: With 4, one changed character is forgiven in lines from 36 characters on.
 SHINGLE = 4
 SIMILARITY = 0.8
-#: 8 bands of 4 minima miss 1.5 % of pairs at a similarity of exactly 0.8 and 0.01 % at 0.9.
-BANDS, ROWS = 8, 4
-#: Equal minima, of 32, from which a pair is compared in full. Of the pairs at a similarity of exactly 0.8
-#: that share a bucket, 0.3 % have fewer.
-LIKELY = 20
+#: 10 bands of 4 minima miss 0.5 % of pairs at a similarity of exactly 0.8 and 0.002 % at 0.9.
+BANDS, ROWS = 10, 4
+#: Equal minima, of 40, from which a pair is compared in full. Of the pairs at a similarity of exactly 0.8
+#: that share a bucket, 0.1 % have fewer.
+LIKELY = 25
 TILE_ROWS = 256
 #: Signatures take little room, so that many of a bucket are compared in one task.
 BUCKET_ROWS = 4096
