@@ -27,11 +27,11 @@ from encore.llm.tiles import Meeting, deal, hold_meetings
 #: With 4, one changed character is forgiven in lines from 36 characters on.
 SHINGLE = 4
 SIMILARITY = 0.8
-#: 10 bands of 4 minima miss 0.5 % of pairs at a similarity of exactly 0.8 and 0.002 % at 0.9.
-BANDS, ROWS = 10, 4
-#: Equal minima, of 40, from which a pair is compared in full. Of the pairs at a similarity of exactly 0.8
-#: that share a bucket, 0.1 % have fewer.
-LIKELY = 25
+#: 8 bands of 4 minima miss 1.5 % of pairs at a similarity of exactly 0.8 and 0.01 % at 0.9.
+BANDS, ROWS = 8, 4
+#: Equal minima, of 32, from which a pair is compared in full. Of the pairs at a similarity of exactly 0.8
+#: that share a bucket, 0.3 % have fewer.
+LIKELY = 20
 TILE_ROWS = 256
 #: Signatures take little room, so that many of a bucket are compared in one task.
 BUCKET_ROWS = 4096
@@ -74,9 +74,13 @@ def _shingles(lines: list[str], size: int = SHINGLE) -> tuple[np.ndarray, np.nda
     return part, np.append(0, ends[:-1])
 
 
-def _factors(n: int) -> np.ndarray:
-    """Odd numbers: multiplying by one of them reorders all 32-bit hashes."""
-    return (np.random.default_rng(7).integers(0, 1 << 32, n, np.uint64) | np.uint64(1)).astype(np.uint32)
+def _orders(n: int) -> Iterator[tuple[np.uint32, np.uint32]]:
+    """Pairs of a mask and an odd factor. Masked and then multiplied, all 32-bit hashes come in another order.
+
+    A factor alone would leave the same hashes close to zero in every order.
+    """
+    masks, factors = np.random.default_rng(7).integers(0, 1 << 32, (2, n), np.uint64).astype(np.uint32)
+    return zip(masks, factors | np.uint32(1), strict=True)
 
 
 def band_keys(lines: list[str], bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
@@ -87,8 +91,9 @@ def band_keys(lines: list[str], bands: int = BANDS, rows: int = ROWS) -> np.ndar
     hashed, begins = _shingles(lines)
     low = (hashed >> np.uint64(32)).astype(np.uint32)
     minima, scratch = np.empty((len(lines), bands * rows), np.uint16), np.empty_like(low)
-    for i, factor in enumerate(_factors(bands * rows)):
-        np.multiply(low, factor, out=scratch)
+    for i, (mask, factor) in enumerate(_orders(bands * rows)):
+        np.bitwise_xor(low, mask, out=scratch)
+        np.multiply(scratch, factor, out=scratch)
         minima[:, i] = np.minimum.reduceat(scratch, begins)
     return minima.view(np.int64).T
 
