@@ -1,9 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are learned, one from ordinary text and one that also knows what toxic
-text says and ordinary text does not. A window of text that gets much shorter with the second is
-toxic. Windows are single words: abuse is mostly a few words in otherwise ordinary prose, and the
-length of a longer window says little about them.
+Two zstandard dictionaries are learned, one from ordinary text and one that also holds what toxic
+text says more often. A window of running text that gets much shorter with the second is toxic.
+Parts of words count too, so inflected and misspelt abuse saves most of what the usual form saves.
 """
 
 from __future__ import annotations
@@ -22,72 +21,92 @@ from encore.llm.storage import store
 
 #: Labelled texts of each kind that the dictionaries and thresholds are learned from.
 SAMPLE = 5000
-#: Words in the dictionaries: ordinary ones in both, toxic ones in the second only.
-ORDINARY_WORDS, TOXIC_WORDS = 400, 1000
-#: A toxic word occurs in this many different contexts and so many times as often as in ordinary text.
+#: Letters in a piece, the unit that is counted and matched; the most telling pieces that are used.
+PIECE, PIECES = 5, 20_000
+#: A telling piece occurs in this many different contexts and so many times as often as in ordinary text.
 CONTEXTS, EXCESS = 4, 8
-#: Bytes saved from which a window counts; the number of windows above each is weighed.
-THRESHOLDS = (1, 2, 3, 4, 6)
-REMEMBERED = 300_000
+#: The dictionaries hold a passage from each of so many ordinary texts, and so many toxic passages.
+ORDINARY_PASSAGES, PASSAGE_LENGTH, TOXIC_PASSAGES = 1500, 96, 3000
+#: Words in a window.
+WINDOW = 4
+#: Bytes saved from which a window counts; the number and share of windows above each are weighed.
+THRESHOLDS = (2, 5, 9, 14, 20, 28)
 WORD = re.compile(r"[^\W\d_]+")
-#: zstandard finds matches of four bytes and more, so each byte of a word is written as four.
-WIDE = [bytes([b, (b * 167 + 13) & 255, (b * 91 + 57) & 255, (b * 211 + 101) & 255]) for b in range(256)]
 
 
 def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def widen(word: str) -> bytes:
-    return b"".join(map(WIDE.__getitem__, f" {word} ".encode()))
+def codes(text: bytes) -> np.ndarray:
+    """Four bytes for each byte of a text, made from it and the ones after it.
+
+    zstandard finds matches of a few bytes in short inputs only where literals are dear. Written
+    like this, two texts match wherever they share a piece.
+    """
+    letters = np.frombuffer(text + bytes(PIECE - 1), np.uint8)
+    code = np.zeros(len(text), np.uint32)
+    for i in range(PIECE):
+        code = (code + letters[i:i + len(text)] + np.uint32(1)) * np.uint32(2654435761)
+        code ^= code >> np.uint32(15)
+    return code
 
 
 class Dictionaries:
-    """Compressed lengths of words under both dictionaries."""
+    """How much shorter windows of text get with the dictionary that knows toxic text."""
 
-    def __init__(self, ordinary: list[str], toxic: list[str]):
+    def __init__(self, ordinary: str, toxic: str):
         self.ordinary, self.toxic = ordinary, toxic
-        common = b"".join(map(widen, reversed(ordinary)))
+        common, marked = codes(ordinary.encode()), codes(toxic.encode())
         self._plain = self._compressor(common)
-        self._informed = self._compressor(b"".join(map(widen, reversed(toxic))) + common)
-        #: the length of a word that the second dictionary holds as a whole
-        self.whole = min((len(self._informed.compress(widen(w))) for w in toxic), default=0) + 1
-        self._saved: dict[str, int] = {}
+        self._informed = self._compressor(np.concatenate([marked, common]))
+        #: The dictionaries differ in these codes alone: windows without any of them save nothing.
+        self._marked = np.zeros(1 << 20, bool)
+        self._marked[marked >> np.uint32(12)] = True
 
     def __reduce__(self):
         return Dictionaries, (self.ordinary, self.toxic)
 
     @staticmethod
-    def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-        content = content or widen("")
-        words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    def _compressor(content: np.ndarray) -> zstandard.ZstdCompressor:
+        held = content.tobytes() or bytes(8)
+        dictionary = zstandard.ZstdCompressionDict(held, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         parameters = zstandard.ZstdCompressionParameters.from_level(
-            9, source_size=64, dict_size=len(content), strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=9,
-            chain_log=16, hash_log=15, write_content_size=False, write_dict_id=False, write_checksum=False)
-        words.precompute_compress(compression_params=parameters)
-        return zstandard.ZstdCompressor(dict_data=words, compression_params=parameters)
-
-    def saved(self, word: str) -> int:
-        """Bytes that toxic text saves on a word, 0 unless it knows the word as a whole."""
-        wide = widen(word)
-        short = len(self._informed.compress(wide))
-        return max(0, len(self._plain.compress(wide)) - short) if short <= self.whole else 0
+            9, source_size=256, dict_size=len(held), strategy=zstandard.STRATEGY_GREEDY, min_match=5, search_log=5,
+            write_content_size=False, write_dict_id=False, write_checksum=False)
+        dictionary.precompute_compress(compression_params=parameters)
+        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+
+    def savings(self, text: str) -> tuple[np.ndarray, int]:
+        """Bytes saved on each window that saves any, and the number of all windows."""
+        found = words(text)
+        if not found:
+            return np.zeros(0), 0
+        spaced = f" {' '.join(found)} ".encode()
+        code = codes(spaced)
+        starts = np.flatnonzero(np.frombuffer(spaced, np.uint8) == 32)[:-1:WINDOW]
+        ends = np.append(starts[1:], len(spaced) - 1) + 1
+        marked = np.flatnonzero(self._marked[code >> np.uint32(12)])
+        saved = []
+        for i in np.unique(np.searchsorted(starts, marked, "right") - 1):
+            window = code[starts[i]:ends[i]].tobytes()
+            saved.append(len(self._plain.compress(window)) - len(self._informed.compress(window)))
+        saved = np.array(saved, float)
+        return saved[saved > 0], len(starts)
 
     def features(self, text: str) -> np.ndarray:
-        """The three largest savings, how many windows pass each threshold, and the text's length.
+        """The three largest savings, how many windows and what share pass each threshold, and the text's length.
 
         All of them are 0 for a text in which no window saves anything, however long or short.
         """
-        found, known = words(text), self._saved
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(found).difference(known):
-            known[word] = self.saved(word)
-        saved = np.array(list(filter(None, map(known.__getitem__, found))), np.int64)
+        saved, windows = self.savings(text)
+        if not len(saved):
+            return np.zeros(4 + 2 * len(THRESHOLDS))
         top = np.zeros(3)
         largest = np.sort(saved)[::-1][:3]
         top[:len(largest)] = largest
-        return np.concatenate([top, np.log1p([(saved >= t).sum() for t in THRESHOLDS]), [np.log1p(len(found)) * bool(len(saved))]])
+        passed = np.array([(saved >= t).sum() for t in THRESHOLDS])
+        return np.concatenate([top, np.log1p(passed), np.log1p(100 * passed / windows), [np.log1p(windows)]])
 
 
 class Calibration:
@@ -124,8 +143,8 @@ class Model:
         return self.calibration(np.stack([self.dictionaries.features(text or "") for text in texts]))
 
 
-def _telling_words(texts: DataFrame) -> tuple[list[str], list[str]]:
-    """The most common ordinary words and the words that mark toxic texts, most telling first.
+def _count_words(texts: DataFrame) -> DataFrame:
+    """In how many contexts toxic and ordinary texts have each word.
 
     A word is counted once for each word it follows. Copies of a text therefore count once,
     while a word that people put into many different sentences counts each time.
@@ -144,13 +163,64 @@ def _telling_words(texts: DataFrame) -> tuple[list[str], list[str]]:
                         [pa.array(word), pa.array(before), pa.array([label] * len(word), pa.int32())], ["word", "before", "label"])
 
     contexts = texts.select("text", "label").mapInArrow(pairs, "word string, before string, label int").distinct()
-    counts = store(contexts.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")), "word-counts")
+    return store(contexts.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")), "word-counts")
+
+
+def _telling_pieces(counts: DataFrame) -> set[str]:
+    """The pieces of words that mark toxic texts."""
+    spaced = F.concat(F.lit(" "), "word", F.lit(" "))
+    pieces = F.transform(F.sequence(F.lit(1), F.length(spaced) - PIECE + 1), lambda i: F.substring(spaced, i, F.lit(PIECE)))
+    counted = (counts.where(F.length(spaced) >= PIECE).select(F.explode(F.array_distinct(pieces)).alias("piece"), "toxic", "ordinary")
+               .groupBy("piece").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
     totals = counts.agg(F.sum("toxic").alias("all_toxic"), F.sum("ordinary").alias("all_ordinary"))
-    rated = counts.crossJoin(totals).withColumn(
-        "excess", (F.col("toxic") / F.col("all_toxic")) / ((F.col("ordinary") + 0.5) / F.greatest("all_ordinary", F.lit(1))))
-    toxic = rated.where((F.col("toxic") >= CONTEXTS) & (F.col("excess") >= EXCESS)).orderBy(F.desc("excess"), "word").limit(TOXIC_WORDS)
-    ordinary = rated.where(F.col("excess") < 2).orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS)
-    return [row["word"] for row in ordinary.select("word").collect()], [row["word"] for row in toxic.select("word").collect()]
+    excess = (F.col("toxic") / F.col("all_toxic")) / ((F.col("ordinary") + 0.5) / F.greatest("all_ordinary", F.lit(1)))
+    telling = (counted.where(F.col("toxic") >= CONTEXTS).crossJoin(totals).withColumn("excess", excess)
+               .where(F.col("excess") >= EXCESS).orderBy(F.desc("excess"), "piece").limit(PIECES))
+    return {row["piece"] for row in telling.select("piece").collect()}
+
+
+def _toxic_passages(word: str, telling: set[str]) -> list[str]:
+    """The longest parts of a word of which every piece is telling."""
+    spaced, parts, start = f" {word} ", [], None
+    for i in range(len(spaced) - PIECE + 2):
+        if spaced[i:i + PIECE] in telling and i <= len(spaced) - PIECE:
+            start = i if start is None else start
+        elif start is not None:
+            parts.append(spaced[start:i - 1 + PIECE])
+            start = None
+    return parts
+
+
+def _ordinary_passage(text: str, telling: set[str]) -> str | None:
+    """The first passage of a text without a telling piece."""
+    spaced = f" {' '.join(words(text))} "
+    for start in range(0, len(spaced), PASSAGE_LENGTH):
+        passage = spaced[start:start + PASSAGE_LENGTH]
+        if len(passage) >= PIECE and not any(passage[i:i + PIECE] in telling for i in range(len(passage) - PIECE + 1)):
+            return passage
+    return None
+
+
+def _train(texts: DataFrame) -> Dictionaries:
+    counts = _count_words(texts)
+    telling = _telling_pieces(counts)
+
+    def toxic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(part, n) for word, n in zip(*(c.to_pylist() for c in batch.columns), strict=True) for part in _toxic_passages(word, telling)]
+            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["passage", "n"])
+
+    def ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_ordinary_passage(text, telling) for text in batch.column(0).to_pylist()], pa.string())], ["passage"])
+
+    marks = (counts.where("toxic > 0").select("word", "toxic").mapInArrow(toxic, "passage string, n long")
+             .groupBy("passage").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "passage").limit(TOXIC_PASSAGES))
+    prose = (texts.where("label = 0").select("text").mapInArrow(ordinary, "passage string").dropna().distinct()
+             .orderBy(F.xxhash64("passage"), "passage").limit(ORDINARY_PASSAGES))
+    # what is nearest to the end of a dictionary is cheapest to refer to
+    return Dictionaries("".join(row["passage"] for row in prose.collect()), "".join(row["passage"] for row in reversed(marks.collect())))
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> Model:
@@ -159,7 +229,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     Without labels of both kinds the model scores every text 0.
     """
     texts = labelled_texts(docs, labels, id_col, text_col, sample).withColumn("label", F.col("label").cast("int"))
-    dictionaries = Dictionaries(*_telling_words(texts))
+    dictionaries = _train(texts)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

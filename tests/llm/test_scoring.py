@@ -37,6 +37,28 @@ def test_toxic_words_are_found_in_new_texts(spark, docs_of):
     assert all(scores[i] < 0.5 for i in range(241, 241 + len(ODD)))
 
 
+def test_inflected_and_misspelt_abuse_scores_higher_than_clean_text(spark, docs_of):
+    texts = [prose(i) for i in range(150)]
+    flags = [int(i % 3 == 0) for i in range(150)]
+    for i in range(0, 150, 3):
+        texts[i] = texts[i].replace(" ", f" {INSULTS[i // 3 % 3]} ", 1)
+    # made-up variants of the made-up insults, none of which the labelled texts hold
+    variants = ["blarghs", "blarghing", "blarghhh", "zwocks", "kwimfles", "kwimfled", "unkwimfle"]
+    new = [prose(1000 + i).replace(" ", f" {variant} ", 1) for i, variant in enumerate(variants)]
+    clean = [prose(1000 + i) for i in range(len(variants))]
+    docs = docs_of(texts + new + clean)
+    model = toxicity.learn(docs, _labelled(spark, flags))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, model).collect()}
+    assert min(scores[151 + i] for i in range(len(new))) > max(scores[151 + len(new) + i] for i in range(len(clean)))
+
+
+def test_windows_without_toxic_pieces_save_nothing():
+    known = toxicity.Dictionaries(" ".join(prose(i) for i in range(20)), " blargh  zwock ")
+    assert known.savings(prose(50))[0].size == 0 and known.savings("")[1] == 0
+    whole, part = (known.savings(f"cor den {word} fi")[0].sum() for word in ("blargh", "blarghing"))
+    assert whole >= part > 0
+
+
 def test_quality_neighbours(spark, docs_of):
     texts = [prose(i) if i % 2 else re.sub(" ", "### ", prose(i)) if i % 4 else prose(i).upper() for i in range(200)]
     docs = docs_of(texts + ODD)
