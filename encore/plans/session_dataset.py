@@ -59,12 +59,30 @@ def parse_records(records: DataFrame, params: DatasetParams = DatasetParams()) -
     return materialize(sessions.parse_sessions(records, params.skip_threshold))
 
 
-def _remaining(parsed: DataFrame, params: DatasetParams) -> tuple[DataFrame, DataFrame, int, DataFrame, DataFrame]:
-    """Sessions of the right length, pruned plays, pruning rounds, sessions left and their split."""
+def _plays_of(parsed: DataFrame, tracks: DataFrame, params: DatasetParams) -> tuple[DataFrame, DataFrame]:
+    """``parsed`` with its engaged length counted over ``tracks`` alone, and the engaged plays of these tracks."""
+    plays = materialize(sessions.flag_skips(sessions.explode_interactions(parsed, params.skip_threshold)))
+    plays = materialize(join_by_size(plays, tracks, "track_id", "left_semi"))
+    lengths = plays.groupBy("session_id").agg(F.count("*").alias("engaged_length"))
+    return parsed.drop("engaged_length").join(lengths, "session_id", "left").fillna(0, ["engaged_length"]), plays
+
+
+def _remaining(parsed: DataFrame, params: DatasetParams,
+               tracks: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int, DataFrame, DataFrame]:
+    """Sessions of the right length, pruned plays, pruning rounds, sessions left and their split.
+
+    Plays of other tracks than ``tracks``, when given, do not count from the start.
+    """
+    plays = None
+    if tracks is not None:
+        parsed, plays = _plays_of(parsed, tracks, params)
     filtered = sessions.filter_session_length(
         sessions.engaged_length(parsed), params.min_session_len, params.max_session_len
     )
-    engaged = sessions.engaged_interactions(parsed, params)
+    if plays is None:
+        engaged = sessions.engaged_interactions(parsed, params)
+    else:
+        engaged = plays.join(filtered, "session_id", "left_semi").select(*sessions.INTERACTION_COLUMNS)
     pruned, rounds = pruning.prune_interactions(
         engaged, params.min_item_support, params.min_session_len, params.min_user_sessions,
         params.max_prune_rounds,
@@ -85,14 +103,19 @@ def _train_users(split: DataFrame) -> DataFrame:
 
 
 def build_dataset(records: DataFrame, params: DatasetParams = DatasetParams(),
-                  live: DataFrame | None = None) -> SessionDataset:
+                  live: DataFrame | None = None, users: DataFrame | None = None,
+                  tracks: DataFrame | None = None) -> SessionDataset:
     """Build a dataset from session records and, when given, ``live`` sessions.
 
-    ``live`` has the columns of ``parse_sessions``, with session ids that no record has.
+    ``live`` has the columns of ``parse_sessions``, with session ids that no record has. ``users``
+    (``user_id``) and ``tracks`` (``track_id``), each id once, limit the dataset to sessions of
+    these users and plays of these tracks.
     """
     parsed = parse_records(records, params)
-    filtered, pruned, rounds, survivors, split = _remaining(
-        parsed if live is None else parsed.unionByName(live), params)
+    usable = parsed if live is None else parsed.unionByName(live)
+    if users is not None:
+        usable = materialize(join_by_size(usable, users, "user_id", "left_semi"))
+    filtered, pruned, rounds, survivors, split = _remaining(usable, params, tracks)
     vocabulary = materialize(vocab.build_vocab(pruned))
     # Items are encoded per play; the user index is attached per session, so the heavy user
     # is joined once per session instead of once per play.
