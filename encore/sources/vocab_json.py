@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.binding import let
+
 NESTED_KEY = "track2idx"
 
 
@@ -16,12 +18,13 @@ def read_vocab_json(spark: SparkSession, path: str, nested_key: str = NESTED_KEY
     """
     docs = spark.read.text(path, wholetext=True)
     top = F.from_json(F.col("value"), "map<string,string>")
-    inner = F.try_element_at(top, F.lit(nested_key))
-    nested = F.from_json(inner, "map<string,bigint>")
+    nested = F.from_json(F.try_element_at(top, F.lit(nested_key)), "map<string,bigint>")
     flat = F.from_json(F.col("value"), "map<string,bigint>")
-    is_nested = nested.isNotNull()
-    pairs = docs.select(
-        F.when(is_nested, F.lit("nested")).otherwise(F.lit("flat")).alias("shape"),
-        F.explode(F.when(is_nested, nested).otherwise(flat)).alias("k", "v"),
-    )
-    return pairs.select("shape", F.col("k").cast("bigint").alias("track_id"), F.col("v").cast("bigint").alias("idx"))
+
+    def entries(shape: str, pairs: Column) -> Column:
+        return F.transform(F.map_entries(pairs), lambda e: F.struct(
+            F.lit(shape).alias("shape"), e["key"].cast("bigint").alias("track_id"), e["value"].alias("idx")))
+
+    # the shape is part of each entry: as a column beside them, the document would be parsed again for every key
+    return docs.select(F.inline(let(nested, lambda found: F.when(found.isNotNull(), entries("nested", found))
+                                    .otherwise(entries("flat", flat)))))

@@ -6,6 +6,7 @@ import io
 import json
 import os
 import tarfile
+import time
 import zipfile
 
 from encore.plans.catalog import CATALOG_SCHEMA, ingest_catalog_csv
@@ -108,6 +109,15 @@ def test_vocab_json_both_shapes(spark, tmp_out):
     assert got == sorted([("flat", int(k), v) for k, v in pairs.items()] + [("nested", int(k), v) for k, v in pairs.items()])
 
 
+def test_vocab_json_is_parsed_once_and_not_for_every_key(spark, tmp_out):
+    pairs = {str(7 * i): i for i in range(20_000)}
+    _write(f"{tmp_out}/v/nested.json", json.dumps({"track2idx": pairs}))
+    began = time.monotonic()
+    got = vocab_json.read_vocab_json(spark, f"{tmp_out}/v").collect()
+    assert {(r.shape, r.track_id, r.idx) for r in got} == {("nested", int(k), v) for k, v in pairs.items()}
+    assert len(got) == len(pairs) and time.monotonic() - began < 30  # once a key, it takes minutes
+
+
 def test_provenance_digest_is_content_based(spark, tmp_out):
     _write(f"{tmp_out}/land/a/x.bin", "same")
     _write(f"{tmp_out}/land/b/y.bin", "same")
