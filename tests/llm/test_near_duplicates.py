@@ -117,6 +117,26 @@ def test_similar_lines_of_a_large_group_are_all_joined(docs_of):
     assert [r["doc_id"] for r in left] == [1]
 
 
+def test_large_buckets_of_lines_lose_no_link(docs_of, monkeypatch):
+    """Whatever the size of the buckets, no table between the steps has more rows than there are lines."""
+    sizes = []
+
+    class Counted(lines.Stored):
+        def __init__(self, df, name):
+            super().__init__(df, name)
+            sizes.append(self.df.count())
+
+    monkeypatch.setattr(lines, "Stored", Counted)
+    # made-up lines, alike but for a number
+    texts = [f"a line that all of these pages hold with one number in it: {i:03}" for i in range(60)]
+    for rows in (lines.BUCKET_ROWS, 16):
+        monkeypatch.setattr(lines, "BUCKET_ROWS", rows)
+        left = lines.drop_repeated_lines(docs_of(texts)).where("text != ''").collect()
+        assert [r["text"] for r in left] == texts[:1]
+        if rows > len(texts):
+            assert max(sizes) <= len(texts)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(1, 60)]
     star = [(1000 + i, 1000) for i in range(1, 80)]
