@@ -34,12 +34,16 @@ def live_sessions(state: DataFrame, skip_threshold: float) -> DataFrame:
     Sessions with fewer than two tracks are left out, and so are tracks with id 0.
     """
     def engaged(track: Column) -> Column:
-        return ~F.coalesce(track["playratio"].cast("double") <= skip_threshold, F.lit(False))
+        return ~F.coalesce(track["playratio"] <= skip_threshold, F.lit(False))
+
+    def play(track: Column) -> Column:
+        ratio = track["playratio"].cast("double")
+        return F.struct(track["id"].cast("bigint").alias("track_id"), F.lit(0.0).alias("playtime"),
+                        F.when(F.abs(ratio) < float("inf"), ratio).alias("playratio"))
 
     plays = F.filter(F.arrays_zip(F.col("prefix_track_ids").alias("id"), F.col("playratios").alias("playratio")),
-                     lambda play: play["id"] != 0)
-    tracks = F.transform(plays, lambda play: F.create_map(
-        F.lit("id"), play["id"].cast("string"), F.lit("playratio"), play["playratio"].cast("string")))
+                     lambda track: track["id"] != 0)
+    tracks = F.transform(plays, play)
     return state.select(
         F.concat(F.lit(LIVE), "session_id").alias("session_id"), "user_id", F.unix_seconds("received_at").alias("timestamp"),
         tracks.alias("tracks")).where(F.size("tracks") >= 2).select(

@@ -152,6 +152,15 @@ def test_session_rules_on_hand_built_records(spark):
     assert sessions["6"].engaged_length == 3 and sessions["6"].user_id == 0
 
 
+def test_tracks_are_parsed_into_numbers_once(spark):
+    # Made-up session records for the test.
+    ids = ["'7.0'", "0", "'0.0'", "' 0 '", "'-3'", "'0.5'"]
+    objects = ", ".join("{'type': 'track', 'id': %s, 'playtime': %s}" % pair for pair in zip(ids, ["' 4.5 '", 1, 1, 1, "''", 12], strict=True))
+    rows = [("c", 1, 10, None, "{'subjects': [{'type': 'user', 'id': 5}], 'objects': [%s]}" % objects)]
+    parsed = S.parse_sessions(_records_frame(spark, rows))
+    assert [tuple(p) for p in parsed.first().tracks] == [(7, 4.5, 1.0), (-3, 0.0, 1.0), (0, 12.0, 1.0)]
+
+
 def test_copies_count_once_and_conflicting_ids_are_dropped(spark):
     rel = "{'subjects': [{'type': 'user', 'id': 1}], 'objects': [{'type': 'track', 'id': 1}, {'type': 'track', 'id': 2}]}"
     rows = [("a", 1, 5, None, rel), ("a", 1, 5, None, rel), ("a", 2, 5, None, rel), ("b", 2, 6, None, rel)]
