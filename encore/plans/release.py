@@ -51,9 +51,10 @@ def live_sessions(state: DataFrame, skip_threshold: float) -> DataFrame:
         F.size(F.filter("tracks", engaged)).cast("bigint").alias("engaged_length"))
 
 
-def dataset_with_feedback(records: DataFrame, state: DataFrame, params: DatasetParams = DatasetParams()) -> SessionDataset:
+def dataset_with_feedback(records: DataFrame, state: DataFrame, params: DatasetParams = DatasetParams(),
+                          parsed: DataFrame | None = None) -> SessionDataset:
     """A dataset of session records and live sessions; ``source`` tells where a sequence is from."""
-    built = build_dataset(records, params, live_sessions(state, params.skip_threshold))
+    built = build_dataset(records, params, live_sessions(state, params.skip_threshold), parsed=parsed)
     sources = state.select(F.concat(F.lit(LIVE), "session_id").alias("session_id"), F.col("source").alias("_source"))
     source = F.when(F.startswith("session_id", F.lit(LIVE)), F.col("_source")).otherwise(F.lit("history"))
     columns = [c for c in built.dataset.columns if c != "session_id"]
@@ -108,8 +109,9 @@ def release_cycle_at(spark: SparkSession, root: str) -> DataFrame:
     records, production = read_table(spark, root, "session_records"), _production(spark, root)
     state = materialize(feedback.latest_session_event(production, STATE))
     window = materialize(monitor_window(production))
-    release(spark, build_dataset(records), 1, datasets, serving)
+    history = build_dataset(records)
+    release(spark, history, 1, datasets, serving)
     first = materialize(release_report(spark, state, window, datasets, serving))
-    release(spark, dataset_with_feedback(records, state), 2, datasets, serving)
+    release(spark, dataset_with_feedback(records, state, parsed=history.parsed), 2, datasets, serving)
     second = release_report(spark, state, window, datasets, serving)
     return first.select(F.lit(1).alias("version"), "*").unionByName(second.select(F.lit(2).alias("version"), "*"))

@@ -57,6 +57,13 @@ def _state(events):
     return held
 
 
+def test_a_later_build_takes_over_parsed_records(spark, sf001):
+    records = spark.read.parquet(f"{sf001}/session_records.parquet")
+    parsed = D.parse_records(records).where("num_tracks > 5")
+    built = D.build_dataset(records, parsed=parsed)
+    assert built.parsed is parsed and built.survivors.agg(F.min("num_tracks")).first()[0] > 5
+
+
 def test_release_publish_serve_and_monitor(spark, sf001, tmp_out):
     records = spark.read.parquet(f"{sf001}/session_records.parquet")
     events = feedback.read_feedback(spark.read.parquet(f"{sf001}/feedback_events.parquet"))
