@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from encore.functions.relations import decoded_relations
+from encore.functions.relations import decoded_relations, plain_relations
+from encore.operators.sessions import parse_sessions
 
 CASES = [
     ("{'subjects': [{'type': 'user', 'id': 5}], 'objects': []}", True, [{"type": "user", "id": "5"}], []),
@@ -34,3 +35,28 @@ def decoded(spark):
 @pytest.mark.parametrize("i", range(len(CASES)))
 def test_decoded_relations(decoded, i):
     assert (decoded[i]["valid"], decoded[i]["subjects"], decoded[i]["objects"]) == CASES[i][1:]
+
+
+# Objects of a session, and whether they can be read without rewriting the text.
+OBJECTS = [
+    ("{'type': 'track', 'id': 3, 'playtime': 47, 'playratio': 0.25}", True),
+    ("{'type': 'track', 'id': 3, 'id': 4, 'name': \"it's\"}", True),
+    ("{'type': 'track', 'id': 3, 'playtime': 1e400}", True),
+    ("{'type': 'track', 'id': 0}", True),
+    ("{'type': 'track', 'id': 3, 'playratio': None}", False),
+    ("{'type': 'track', 'id': '3', 'playtime': ''}", False),
+    ("{'type': 'track', 'id': 3.0, 'playratio': '0.5'}", False),
+    ("{'type': 'track', 'id': +3}", False),
+    ("{'type': 'track', 'id': 3} x", False),
+]
+EXPECTED = [[(3, 47.0, 0.25)], [(4, 0.0, 1.0)], None, [], [(3, 0.0, None)], [(3, 0.0, 1.0)], [(3, 0.0, 0.5)], [(3, 0.0, 1.0)], None]
+
+
+def test_plain_texts_are_read_directly_and_all_others_in_full(spark):
+    text = "{'subjects': [{'type': 'user', 'id': 5}], 'objects': [%s, {'type': 'track', 'id': 8}, {'type': 'track', 'id': 9}]}"
+    records = spark.createDataFrame([(i, 1, text % o) for i, (o, _) in enumerate(OBJECTS)], "id long, timestamp long, relations string")
+    read = {r["id"]: r["plain"] for r in records.select("id", plain_relations(F.col("relations")).isNotNull().alias("plain")).collect()}
+    assert [read[i] for i in range(len(OBJECTS))] == [plain for _, plain in OBJECTS]
+    rest = [(8, 0.0, 1.0), (9, 0.0, 1.0)]
+    found = {int(r["session_id"]): [tuple(t) for t in r["tracks"]] for r in parse_sessions(records).collect()}
+    assert found == {i: first + rest for i, first in enumerate(EXPECTED) if first is not None}
