@@ -8,8 +8,8 @@ broadcast of at most ``MAX_HOT_KEYS`` keys, and only the other rows are shuffled
 user filters go through a session-level table, so the big interaction table is only ever
 shuffled by track and by session, never by user.
 
-Each round is checkpointed to the shared checkpoint folder: every filter reads its input
-twice, so without cutting lineage the plan would double with each round.
+Each round that removes rows is checkpointed to the shared checkpoint folder: every filter reads
+its input twice, so without cutting lineage the plan would double with each round.
 """
 
 from __future__ import annotations
@@ -60,16 +60,24 @@ def prune_round(inter: DataFrame, item_support: int = 5, session_rows: int = 3,
                 user_sessions: int = 3, total: int | None = None) -> DataFrame:
     """One round: item support, then session length, then distinct user sessions; the result is stored.
 
-    ``inter`` is read once to count its tracks and twice to filter them: rows of popular tracks and
-    the rest. What several filters need is held while the round runs.
+    A round that removes nothing returns ``inter`` itself: the counts of tracks and sessions show
+    it, so no play is filtered or stored for it. What several filters need is held while the round runs.
     """
     support = keep(inter.groupBy("track_id").count())
-    by_item = keep(_filter_by_count(inter, support, "track_id", item_support, total).select(*inter.columns))
-    long_sessions = keep(_session_sizes(by_item).where(F.col("_rows") >= session_rows))
-    active = _sessions_of_active_users(long_sessions, user_sessions).select("session_id")
-    left = materialize(by_item.join(active, "session_id", "left_semi").select(*inter.columns))
-    for held in (support, by_item, long_sessions):
-        held.unpersist()
+    held = [support]
+    by_item = inter
+    if not support.where((F.col("count") < item_support) | F.col("track_id").isNull()).isEmpty():
+        by_item = keep(_filter_by_count(inter, support, "track_id", item_support, total).select(*inter.columns))
+        held.append(by_item)
+    sizes = keep(_session_sizes(by_item))
+    active = keep(_sessions_of_active_users(sizes.where(F.col("_rows") >= session_rows), user_sessions).select("session_id"))
+    held += [sizes, active]
+    if by_item is inter and sizes.join(active, "session_id", "left_anti").isEmpty():
+        left = inter
+    else:
+        left = materialize(by_item.join(active, "session_id", "left_semi").select(*inter.columns))
+    for frame in held:
+        frame.unpersist()
     return left
 
 
@@ -80,17 +88,16 @@ def prune_interactions(inter: DataFrame, item_support: int = 5, session_rows: in
     Returns the remaining rows and the number of rounds run. With ``max_rounds=None`` the loop
     runs to the fixed point: the largest subset meeting all three thresholds.
     """
-    current = materialize(inter.select(*INTERACTION_COLUMNS))
-    size = current.count()
+    start = current = keep(inter.select(*INTERACTION_COLUMNS))
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
-        nxt = prune_round(current, item_support, session_rows, user_sessions, size)
-        nxt_size = nxt.count()
+        before, current = current, prune_round(current, item_support, session_rows, user_sessions)
         rounds += 1
-        removed = size - nxt_size
-        current, size = nxt, nxt_size
-        if removed == 0:
+        if current is before:
             break
+        start.unpersist()
+    if current is start:
+        current = materialize(start)
     return current, rounds
 
 

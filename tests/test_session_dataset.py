@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as bf
 from encore.operators import sessions as S
@@ -113,6 +114,18 @@ def test_pruning_round_counts_follow_the_chain(spark):
     assert sizes == [20, 16, 12, 8, 4, 0]
 
 
+def test_a_round_that_removes_nothing_stores_nothing(spark):
+    from encore.operators import pruning
+
+    inter = _chain_interactions(spark)
+    assert pruning.prune_round(inter, 1, 2, 12) is inter
+    assert pruning.prune_round(inter, 1, 2, 13).count() == 0
+    nameless = inter.unionByName(inter.limit(2).withColumn("track_id", F.lit(None).cast("bigint")))
+    assert pruning.prune_round(nameless, 1, 2, 12).count() == 24
+    unchanged, rounds = pruning.prune_interactions(inter, 1, 2, 12)
+    assert rounds == 1 and sorted(unchanged.collect()) == sorted(inter.collect())
+
+
 def test_item_support_counts_rows_within_a_session(spark):
     from encore.operators import pruning
 
