@@ -4,16 +4,18 @@
 rows are range-partitioned on the ordering key, sorted inside each partition and tagged with
 ``monotonically_increasing_id`` (partition id in the upper bits, position in the lower 33
 bits). The tagged table is cached while the per-partition counts (one row per partition, a
-proven size bound) are taken and each partition's offset is broadcast back; the numbered
+proven size bound) are taken and each partition's offset becomes part of the query; the numbered
 result is then checkpointed and the cache released, so the ranks are fixed on shared storage.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.session import keep, materialize, shuffle_partitions
+from encore.session import checkpoint_dir, keep, shuffle_partitions
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -38,20 +40,12 @@ def numbered(df: DataFrame, order_by: list, rank_col: str = "rank",
         .withColumn("_tag", F.monotonically_increasing_id())
     )
     part = F.shiftright(F.col("_tag"), 33)
-    counts = tagged.groupBy(part.alias("_part")).count().orderBy("_part").collect()
-    offsets, running = [], 0
-    for row in counts:
-        offsets.append((int(row["_part"]), running))
-        running += int(row["count"])
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part bigint, _offset bigint")
-    ranked = (
-        tagged.withColumn("_part", part)
-        .join(F.broadcast(offset_df), "_part")
-        .withColumn(rank_col, F.col("_offset") + (F.col("_tag").bitwiseAND(F.lit(_LOW_BITS))) + 1)
-        .drop("_part", "_offset", "_tag")
-    )
-    ranked = materialize(ranked)
+    counts = {row["_part"]: row["count"] for row in tagged.groupBy(part.alias("_part")).count().collect()}
+    offsets = list(accumulate((counts.get(p, 0) for p in range(max(counts, default=0) + 1)), initial=0))
+    offset = F.get(F.lit(offsets).cast("array<bigint>"), part.cast("int"))
+    checkpoint_dir(spark)
+    ranked = tagged.withColumn(rank_col, offset + F.col("_tag").bitwiseAND(F.lit(_LOW_BITS)) + 1).drop("_tag").checkpoint(eager=True)
     tagged.unpersist()
-    return ranked, running
+    return ranked, offsets[-1]
 
 

@@ -32,6 +32,12 @@ def test_row_number_orders_by_all_keys(spark):
     assert [s for _, s in ranked] == ["z", "1", "10", "9"]
 
 
+def test_numbering_passes_no_rows_through_python(spark, monkeypatch):
+    df = spark.range(40, 0, -1)
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    assert sorted((r.id, r.rank) for r in global_row_number(df, ["id"], "rank", 3).collect()) == [(i, i) for i in range(1, 41)]
+
+
 def _sessions(spark, users, n):
     rows = [(str(i), users[i % len(users)], i) for i in range(n)]
     return spark.createDataFrame(rows, "session_id string, user_id bigint, timestamp bigint")
