@@ -13,7 +13,7 @@ from encore.plans.session_dataset import train_users
 from encore.plans.sessions import PARAMS, build_vocab_at
 from encore.sources.manifests import read_baseline, resolve_vocab_version
 from encore.plans.vocabulary import publish_vocabulary, serving_vocabulary
-from encore.session import materialize, new_run_id, scratch_path
+from encore.session import keep, materialize, new_run_id, scratch_path
 from encore.sources.tables import read_table
 from encore.streaming.drift_monitor import run_drift_check
 
@@ -106,9 +106,14 @@ def drift_report_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monitor_window(production: DataFrame, batch_size: int = 100, batches: int = 10) -> DataFrame:
-    """The last ``batches`` full batches of ``batch_size`` production events in arrival order, stored for reuse."""
-    production = materialize(production)
-    return materialize(drift.last_full_batches(production, production.count(), batch_size, batches))
+    """The last ``batches`` full batches of ``batch_size`` production events in arrival order, stored for reuse.
+
+    All events are held while they are counted and the window is taken; only the window is stored.
+    """
+    production = keep(production)
+    window = materialize(drift.last_full_batches(production, production.count(), batch_size, batches))
+    production.unpersist()
+    return window
 
 
 def monitor_drift_at(spark: SparkSession, root: str) -> DataFrame:

@@ -259,3 +259,13 @@ def test_serving_stream_resolves_vocabulary_per_batch(spark, sf001, tmp_out):
     assert len(calls) == 1
     assert served.count() == feedback.request_session_ids(events).count()
     assert served.where("found").count() == fs.read_session_state(spark, f"{tmp_out}/changes").count()
+
+
+def test_monitoring_stores_only_its_window(spark, monkeypatch):
+    from encore.plans import feedback as plans
+
+    stored = []
+    monkeypatch.setattr(plans, "materialize", lambda df: stored.append(df.count()) or df.localCheckpoint())
+    window = plans.monitor_window(spark.range(1, 58).withColumnRenamed("id", "arrival_seq"), batch_size=10, batches=2)
+    assert sorted(r.arrival_seq for r in window.collect()) == list(range(31, 51))
+    assert stored == [20]
